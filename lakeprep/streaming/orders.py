@@ -27,7 +27,11 @@ CLEAN_SCHEMA = schema_of(
 
 def raw_order_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
     """The landing folder as a stream of raw rows with a fixed text schema."""
-    reader = spark.readStream.schema(all_text_schema(RAW_COLUMNS)).option("maxFilesPerTrigger", files_per_batch)
+    reader = (
+        spark.readStream.schema(all_text_schema(RAW_COLUMNS))
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+    )
     if fmt == "csv":
         from lakeprep.sources.files import _READ_EXACT_CSV
 

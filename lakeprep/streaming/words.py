@@ -28,7 +28,12 @@ def start_word_count(
     logs the words whose count changed."""
     spark = prepare(spark)
     ensure_state_store(spark)
-    docs = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    docs = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(source_dir)
+    )
     counts = word_counts(to_lines(docs.select(text_col), text_col))
 
     def record(batch: DataFrame, batch_id: int) -> None:
