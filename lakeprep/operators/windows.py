@@ -62,6 +62,10 @@ def _chunked(df: DataFrame, chunk: Column | None) -> tuple[DataFrame, list[str]]
     return df.withColumn("__chunk", chunk), ["__chunk"]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def fill_gaps(
     df: DataFrame,
     keys: Sequence[str],
@@ -71,48 +75,59 @@ def fill_gaps(
 ) -> DataFrame:
     """Fill each NULL in ``cols`` from the entity's nearest earlier non-NULL value,
     else the nearest later one; an entity with no value keeps NULL.  Non-NULL
-    values never change (``ROWS`` frames over a unique ``order``).
+    values never change (``ROWS`` frames over a unique ``order``).  Entity keys
+    must not be NULL.
 
     ``chunk`` is a column that is non-decreasing along ``order`` within an
-    entity (for example a month number).  Rows are windowed per (entity, chunk),
-    so a hot entity is spread over many tasks; the last and first non-NULL value
-    of each chunk are then carried across chunks with a window over the small
-    per-chunk summary and joined back on (entity, chunk).
+    entity (for example a month number).  Rows are windowed per (entity,
+    chunk), so a hot entity is spread over many tasks.  The last row of each
+    chunk carries the chunk's last non-NULL value and its first row the first
+    one; only those rows feed a small per-chunk summary, whose values are
+    carried across chunks by a window per entity and joined back on (entity,
+    chunk).  The whole plan is one SQL statement, analyzed once however many
+    columns are filled.
     """
-    data, ck = _chunked(df, chunk)
-    part = [*keys, *ck]
-    fwd = Window.partitionBy(*part).orderBy(*[F.col(o) for o in order]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    bwd = Window.partitionBy(*part).orderBy(*[F.col(o).desc() for o in order]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = data.withColumns(
-        {f"__f_{c}": F.last(c, ignorenulls=True).over(fwd) for c in cols}
-    ).withColumns({f"__b_{c}": F.last(c, ignorenulls=True).over(bwd) for c in cols})
-
-    order_key = F.struct(*[F.col(o) for o in order])
-    summary = data.groupBy(*part).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"__cl_{c}") for c in cols],
-        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"__cf_{c}") for c in cols],
+    cols = list(cols)
+    data = df.withColumn("__chunk", chunk if chunk is not None else F.lit(0))
+    part = ", ".join([*map(_q, keys), "__chunk"])
+    by_keys = ", ".join(map(_q, keys))
+    asc = ", ".join(_q(o) for o in order)
+    desc = ", ".join(_q(o) + " DESC" for o in order)
+    running = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    idx = list(enumerate(cols))
+    fwd = ", ".join(f"last({_q(c)}, true) OVER (PARTITION BY {part} ORDER BY {asc} {running}) AS __f{i}" for i, c in idx)
+    bwd = ", ".join(f"last({_q(c)}, true) OVER (PARTITION BY {part} ORDER BY {desc} {running}) AS __b{i}" for i, c in idx)
+    local = f"""SELECT *, {fwd}, row_number() OVER (PARTITION BY {part} ORDER BY {asc}) = 1 AS __first,
+                  {bwd}, row_number() OVER (PARTITION BY {part} ORDER BY {desc}) = 1 AS __last
+               FROM {{data}}"""
+    if chunk is None:
+        out = ", ".join(
+            f"coalesce(l.{_q(c)}, l.__f{cols.index(c)}, l.__b{cols.index(c)}) AS {_q(c)}" if c in cols else f"l.{_q(c)}"
+            for c in df.columns
+        )
+        return df.sparkSession.sql(f"SELECT {out} FROM ({local}) l", data=data)
+    summary = ", ".join(
+        [f"max(CASE WHEN __last THEN __f{i} END) AS __cl{i}" for i, _ in idx]
+        + [f"max(CASE WHEN __first THEN __b{i} END) AS __cf{i}" for i, _ in idx]
     )
-    before = Window.partitionBy(*keys).orderBy(*ck).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in ck]).rowsBetween(
-        Window.unboundedPreceding, -1
+    carried = ", ".join(
+        [f"last(__cl{i}, true) OVER (PARTITION BY {by_keys} ORDER BY __chunk {before}) AS __fi{i}" for i, _ in idx]
+        + [f"last(__cf{i}, true) OVER (PARTITION BY {by_keys} ORDER BY __chunk DESC {before}) AS __bi{i}" for i, _ in idx]
     )
-    carried = summary.select(
-        *part,
-        *[F.last(f"__cl_{c}", ignorenulls=True).over(before).alias(f"__cf_in_{c}") for c in cols],
-        *[F.last(f"__cf_{c}", ignorenulls=True).over(after).alias(f"__cb_in_{c}") for c in cols],
+    out = ", ".join(
+        f"coalesce(l.{_q(c)}, l.__f{j}, c.__fi{j}, l.__b{j}, c.__bi{j}) AS {_q(c)}" if c in cols else f"l.{_q(c)}"
+        for c in df.columns
+        for j in [cols.index(c) if c in cols else -1]
     )
-    joined = local.join(carried, on=part, how="left")
-    filled = joined.withColumns(
-        {
-            c: F.coalesce(F.col(c), F.col(f"__f_{c}"), F.col(f"__cf_in_{c}"), F.col(f"__b_{c}"), F.col(f"__cb_in_{c}"))
-            for c in cols
-        }
-    )
-    return filled.select(*df.columns)
+    on = " AND ".join([*(f"l.{_q(k)} = c.{_q(k)}" for k in keys), "l.__chunk = c.__chunk"])
+    sql = f"""
+    WITH local AS ({local}),
+    summary AS (SELECT {part}, {summary} FROM local WHERE __first OR __last GROUP BY {part}),
+    carried AS (SELECT {part}, {carried} FROM summary)
+    SELECT {out} FROM local l LEFT JOIN carried c ON {on}
+    """
+    return df.sparkSession.sql(sql, data=data)
 
 
 def forward_fill(

@@ -105,33 +105,38 @@ _STATE_SCHEMA = schema_of(
 )
 
 
-def _replace_versions(key, frames, state):
+def _version_replacer(columns: list[str]):
     """Per order id: keep the best valid version in state; when a batch brings
-    a better one, emit the old version with sign -1 and the new one with +1."""
-    import pandas as pd
-
-    def rank(date, customer, status, amount):
-        return (-date.toordinal(), -amount, status, customer is not None, customer if customer is not None else 0)
-
-    best = state.get if state.exists else None
-    best_rank = rank(best[0], best[1], best[2], best[3]) if best is not None else None
-    old = best
-    for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            customer = None if pd.isna(row.order_customer_id) else int(row.order_customer_id)
-            r = rank(row.order_date, customer, row.order_status, float(row.sum))
-            if best_rank is None or r < best_rank:
-                best, best_rank = (row.order_date, customer, row.order_status, float(row.sum)), r
-    if best is None or best == old:
-        return
-    state.update(best)
-    out = []
-    if old is not None:
-        out.append((key[0], old[0], old[1], old[2], old[3], -1))
-    out.append((key[0], best[0], best[1], best[2], best[3], 1))
-    frame = pd.DataFrame(out, columns=DELTA_SCHEMA.fieldNames())
-    frame["order_customer_id"] = frame["order_customer_id"].astype("Int64")
-    yield frame
+    a better one, emit the old version with sign -1 and the new one with +1.
+    Built as a closure so workers receive it by value."""
+
+    def replace_versions(key, frames, state):
+        import pandas as pd
+
+        def rank(date, customer, status, amount):
+            return (-date.toordinal(), -amount, status, customer is not None, customer if customer is not None else 0)
+
+        best = state.get if state.exists else None
+        best_rank = rank(best[0], best[1], best[2], best[3]) if best is not None else None
+        old = best
+        for pdf in frames:
+            for row in pdf.itertuples(index=False):
+                customer = None if pd.isna(row.order_customer_id) else int(row.order_customer_id)
+                r = rank(row.order_date, customer, row.order_status, float(row.sum))
+                if best_rank is None or r < best_rank:
+                    best, best_rank = (row.order_date, customer, row.order_status, float(row.sum)), r
+        if best is None or best == old:
+            return
+        state.update(best)
+        out = []
+        if old is not None:
+            out.append((key[0], old[0], old[1], old[2], old[3], -1))
+        out.append((key[0], best[0], best[1], best[2], best[3], 1))
+        frame = pd.DataFrame(out, columns=columns)
+        frame["order_customer_id"] = frame["order_customer_id"].astype("Int64")
+        yield frame
+
+    return replace_versions
 
 
 def monthly_deltas(changes: DataFrame) -> DataFrame:
@@ -157,7 +162,8 @@ def start_monthly_revenue(
     ensure_state_store(spark)
     valid = valid_orders(raw_order_stream(spark, source_dir, files_per_batch))
     changes = valid.groupBy("order_id").applyInPandasWithState(
-        _replace_versions, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _version_replacer(DELTA_SCHEMA.fieldNames()), DELTA_SCHEMA, _STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout,
     )
 
     def record(batch: DataFrame, batch_id: int) -> None:
