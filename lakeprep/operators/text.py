@@ -34,6 +34,8 @@ def frequent_tokens(lines: DataFrame, share: float = 0.00075, col: str = "value"
     return counts.filter(F.col("count") > F.lit(share) * n)
 
 
-def distinct_token_estimate(lines: DataFrame, rsd: float = 0.005, col: str = "value") -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct tokens (one row)."""
-    return to_tokens(lines, col).agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
+def distinct_token_estimate(lines: DataFrame, lg_k: int = 16, col: str = "value") -> DataFrame:
+    """HyperLogLog estimate of the number of distinct tokens (one row); one
+    mergeable sketch per task, relative standard error about 0.4% at ``lg_k`` 16."""
+    sketch = F.hll_sketch_agg(F.col("word"), lg_k)
+    return to_tokens(lines, col).agg(F.hll_sketch_estimate(sketch).alias("distinct_words"))

@@ -173,11 +173,15 @@ def status_mix(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- approximate
 
 
-def customers_per_month_estimate(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL customers per month.
-    ``rsd`` 0.005 keeps the error far inside 2% (64 KiB of registers per month)."""
+def customers_per_month_estimate(clean: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL customers per month.
+
+    Each task builds one mergeable sketch per month (2^``lg_k`` buckets, at most
+    32 KiB); relative standard error is about 1.04 / 2^(lg_k/2), 0.4% at 16, so
+    the 2% bound holds with a wide margin, and small counts are exact."""
+    sketch = F.hll_sketch_agg(F.col("order_customer_id"), lg_k)
     return clean.groupBy("order_year", "order_month").agg(
-        F.approx_count_distinct("order_customer_id", rsd).alias("customers")
+        F.hll_sketch_estimate(sketch).alias("customers")
     )
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from lakeprep.functions import with_year_month
@@ -97,47 +96,6 @@ def run_clean_orders(
 
 # ---------------------------------------------------------------- monthly revenue with retractions
 
-DELTA_SCHEMA = schema_of(
-    "order_id bigint, order_date date, order_customer_id bigint, order_status string, sum double, sign int"
-)
-_STATE_SCHEMA = schema_of(
-    "order_date date, order_customer_id bigint, order_status string, sum double"
-)
-
-
-def _version_replacer(columns: list[str]):
-    """Per order id: keep the best valid version in state; when a batch brings
-    a better one, emit the old version with sign -1 and the new one with +1.
-    Built as a closure so workers receive it by value."""
-
-    def replace_versions(key, frames, state):
-        import pandas as pd
-
-        def rank(date, customer, status, amount):
-            return (-date.toordinal(), -amount, status, customer is not None, customer if customer is not None else 0)
-
-        best = state.get if state.exists else None
-        best_rank = rank(best[0], best[1], best[2], best[3]) if best is not None else None
-        old = best
-        for pdf in frames:
-            for row in pdf.itertuples(index=False):
-                customer = None if pd.isna(row.order_customer_id) else int(row.order_customer_id)
-                r = rank(row.order_date, customer, row.order_status, float(row.sum))
-                if best_rank is None or r < best_rank:
-                    best, best_rank = (row.order_date, customer, row.order_status, float(row.sum)), r
-        if best is None or best == old:
-            return
-        state.update(best)
-        out = []
-        if old is not None:
-            out.append((key[0], old[0], old[1], old[2], old[3], -1))
-        out.append((key[0], best[0], best[1], best[2], best[3], 1))
-        frame = pd.DataFrame(out, columns=columns)
-        frame["order_customer_id"] = frame["order_customer_id"].astype("Int64")
-        yield frame
-
-    return replace_versions
-
 
 def monthly_deltas(changes: DataFrame) -> DataFrame:
     """Signed revenue and order-count changes per month (exact decimals)."""
@@ -156,30 +114,39 @@ def start_monthly_revenue(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the summary stream: per order the best version is kept in state;
-    each replacement retracts the old version's month and adds the new one's."""
+    """Start the summary stream.
+
+    The best version of each order is kept in state (as in the cleaning
+    stream); a batch emits the orders whose best version changed.  For those
+    orders the previous best version is looked up in the version log written
+    by earlier batches only, so a replayed batch computes the same result.
+    The new version adds to its month and the previous one is retracted from
+    its month; the signed monthly changes are logged per batch.
+    """
     spark = prepare(spark)
     ensure_state_store(spark)
-    valid = valid_orders(raw_order_stream(spark, source_dir, files_per_batch))
-    changes = valid.groupBy("order_id").applyInPandasWithState(
-        _version_replacer(DELTA_SCHEMA.fieldNames()), DELTA_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    best = best_versions(valid_orders(raw_order_stream(spark, source_dir, files_per_batch)))
+    versions_dir = f"{summary_dir.rstrip('/')}/versions"
+    deltas_dir = f"{summary_dir.rstrip('/')}/deltas"
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(monthly_deltas(batch), summary_dir, batch_id)
-
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(record)
+        batch = batch.persist()
+        earlier = read_log(batch.sparkSession, versions_dir, CLEAN_SCHEMA).filter(F.col("batch_id") < batch_id)
+        previous = best_versions(earlier.join(batch.select("order_id"), "order_id", "left_semi"))
+        signed = batch.withColumn("sign", F.lit(1)).unionByName(previous.withColumn("sign", F.lit(-1)))
+        write_batch(monthly_deltas(signed), deltas_dir, batch_id)
+        write_batch(batch, versions_dir, batch_id)
+        batch.unpersist()
+
+    writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(record)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_monthly_revenue(spark: SparkSession, summary_dir: str) -> DataFrame:
-    """The current monthly summary: logged deltas summed per month."""
-    schema = schema_of(
-        "order_year int, order_month int, revenue_delta decimal(38,8), orders_delta bigint"
-    )
-    log = read_log(spark, summary_dir, schema)
+    """The current monthly summary: logged signed changes summed per month."""
+    schema = schema_of("order_year int, order_month int, revenue_delta decimal(38,8), orders_delta bigint")
+    log = read_log(spark, f"{summary_dir.rstrip('/')}/deltas", schema)
     totals = log.groupBy("order_year", "order_month").agg(
         F.sum("revenue_delta").cast("double").alias("total_revenue"),
         F.sum("orders_delta").cast("bigint").alias("total_orders"),
