@@ -4,44 +4,32 @@ Requests for one item are served in arrival order: a request is granted whole
 when the remaining stock covers it, refused as ``too_few`` when it does not,
 and ``out_of_stock`` once nothing is left.  A refused request uses no stock,
 so a later, smaller request can still be granted; no running sum expresses
-that, so the rule runs as an ordered scan.
-
-Items are independent.  Rows are hash-partitioned by item and sorted by (item,
-arrival order) with Spark's external sort, then streamed through Arrow
-batches; the remaining stock of the current item is carried from batch to
-batch, so memory stays at one batch whatever the item's size.  Inside a batch
-the scan is vectorized: it jumps from grant to grant with NumPy searches, so
-cost is linear in rows plus one search per grant (at most the initial stock).
+that, so part of the rule runs as an ordered scan.
+
+The scan only ever sees a bounded number of rows per item (see
+:func:`allocate_stock`): a few times the item's stock, whatever its demand.
+It streams Arrow batches of rows sorted by (item, arrival), carrying the
+remaining stock from batch to batch, and jumps from grant to grant with
+vectorized NumPy searches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from lakeprep.operators.windows import fill_gaps
+
 GRANTED, TOO_FEW, OUT_OF_STOCK = "granted", "too_few", "out_of_stock"
 
 
-def allocate_stock(
-    requests: DataFrame,
-    stock: DataFrame,
-    item: str,
-    qty: str,
-    order: Sequence[str],
-    stock_col: str = "stock",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``status`` and ``stock_left`` (remaining after the request) to every
-    request.  ``stock`` has one row per item with its starting ``stock_col``;
-    requests for items without a stock row are dropped."""
-    spark = requests.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    start = stock.select(F.col(item), F.col(stock_col).cast("bigint").alias("__stock"))
-    joined = requests.join(start, item, "inner").withColumn("__qty", F.col(qty).cast("bigint"))
-    ordered = joined.repartition(n, F.col(item)).sortWithinPartitions(item, *order)
+def _scan_in_order(ordered: DataFrame, item: str) -> DataFrame:
+    """Stream rows sorted by (item, arrival) through the sequential rule; the
+    starting stock of an item is its ``__stock`` and quantities are ``__qty``.
+    Adds ``status`` and ``stock_left``."""
     in_cols = ordered.columns
     out_schema = StructType(
         [*ordered.schema.fields, StructField("status", StringType()), StructField("stock_left", LongType())]
@@ -78,8 +66,7 @@ def allocate_stock(
                 while p < b - a and remaining > 0:
                     hit = -1
                     while p < b - a:
-                        window = seg[p : p + block]
-                        found = np.flatnonzero(window <= remaining)
+                        found = np.flatnonzero(seg[p : p + block] <= remaining)
                         if found.size:
                             hit = p + int(found[0])
                             break
@@ -90,8 +77,7 @@ def allocate_stock(
                     remaining -= int(seg[hit])
                     p = hit + 1
                 used = np.cumsum(granted_qty)
-                start_of_segment = remaining + int(used[-1]) if used.size else remaining
-                after = start_of_segment - used
+                after = remaining + int(used[-1]) - used
                 before = after + granted_qty
                 st = np.where(before <= 0, OUT_OF_STOCK, TOO_FEW).astype(object)
                 st[granted_qty > 0] = GRANTED
@@ -99,8 +85,95 @@ def allocate_stock(
                 left[a:b] = after
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(status.tolist(), pa.string()), pa.array(left, pa.int64())],
-                schema=pa.schema(list(batch.schema) + [pa.field("status", pa.string()), pa.field("stock_left", pa.int64())]),
+                schema=pa.schema(
+                    list(batch.schema) + [pa.field("status", pa.string()), pa.field("stock_left", pa.int64())]
+                ),
             )
 
-    allocated = ordered.mapInArrow(scan, out_schema)
-    return allocated.drop("__stock", "__qty")
+    return ordered.mapInArrow(scan, out_schema)
+
+
+def allocate_stock(
+    requests: DataFrame,
+    stock: DataFrame,
+    item: str,
+    qty: str,
+    order: Sequence[str],
+    key: Sequence[str],
+    stock_col: str = "stock",
+    chunk: Column | None = None,
+) -> DataFrame:
+    """Add ``status`` and ``stock_left`` (remaining after the request) to every
+    request.  ``stock`` has one row per item with its starting ``stock_col``;
+    requests for items without a stock row are dropped.  ``order`` is the
+    arrival order and ``key`` identifies a request; quantities are at least 1.
+
+    The sequential work per item is bounded by the item's stock, not by its
+    number of requests:
+
+    1. Each grant uses at least one unit, so only the first ``stock + 1``
+       requests of an item can belong to the run of grants that opens its
+       history.  A top-k with a literal bound (limited map-side before the
+       shuffle) and a running sum over those rows find that run and ``r``, the
+       stock left at the first refusal.
+    2. After it, only requests with ``qty <= r`` can be granted, and of those
+       with quantity ``v`` only the first ``r // v`` (while stock covers ``v``
+       every such request is granted, and grants total at most ``r``).  At most
+       ``r * (1 + ln r)`` candidates per item remain; they are scanned in order.
+    3. A refused request's ``stock_left`` is the value after the last grant
+       before it: a forward fill per (item, ``chunk``) window partition that
+       carries values across chunks, so a hot item is spread over many tasks.
+       ``chunk`` must be non-decreasing along ``order`` (an hour of the
+       arrival time, say).
+    """
+    order, key = list(order), list(key)
+    carried = list(dict.fromkeys([*order, *key]))
+    start = stock.select(F.col(item), F.col(stock_col).cast("bigint").alias("__stock"))
+    rows = requests.join(start, item, "inner").withColumn("__qty", F.col(qty).cast("bigint"))
+    top = start.agg(F.max("__stock")).first()[0]
+    bound = max(int(top or 0), 0) + 1
+
+    by_arrival = Window.partitionBy(item).orderBy(*order)
+    head = (
+        rows.withColumn("__rn", F.row_number().over(by_arrival))
+        .filter(F.col("__rn") <= bound)
+        .filter(F.col("__rn") <= F.col("__stock") + 1)
+        .withColumn(
+            "__used", F.sum("__qty").over(by_arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+    )
+    opening = head.filter(F.col("__used") <= F.col("__stock")).select(
+        item, *carried, (F.col("__stock") - F.col("__used")).alias("__left")
+    )
+    arrival = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
+    boundary = head.filter(F.col("__used") > F.col("__stock")).groupBy(item).agg(
+        F.min(F.struct(arrival.alias("at"), (F.col("__stock") - F.col("__used") + F.col("__qty")).alias("r"))).alias(
+            "__b"
+        )
+    )
+    later = rows.join(boundary, item, "inner").filter(arrival > F.col("__b.at"))
+    by_size = Window.partitionBy(item, "__qty").orderBy(*order)
+    candidates = (
+        later.filter(F.col("__qty") <= F.col("__b.r"))
+        .withColumn("__rq", F.row_number().over(by_size))
+        .filter(F.col("__rq") <= bound)
+        .filter(F.col("__rq") <= F.floor(F.col("__b.r") / F.col("__qty")))
+        .select(item, *carried, "__qty", F.col("__b.r").alias("__stock"))
+    )
+    scanned = _scan_in_order(candidates.repartition(item).sortWithinPartitions(item, *order), item)
+    rest = scanned.filter(F.col("status") == GRANTED).select(item, *carried, F.col("stock_left").alias("__left"))
+
+    marks = opening.unionByName(rest).select(
+        item, *order, F.lit(0).alias("__flag"), F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(key)], "__left").alias("__state")
+    )
+    base = rows.withColumn("__flag", F.lit(1)).withColumn("__state", F.lit(None).cast(marks.schema["__state"].dataType))
+    stream = base.unionByName(marks, allowMissingColumns=True)
+    filled = fill_gaps(stream, [item], [*order, "__flag"], ["__state"], chunk=chunk, backward=False).filter(
+        F.col("__flag") == 1
+    )
+    own = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(key)])
+    state_key = F.struct(*[F.col(f"__state.k{i}").alias(f"k{i}") for i in range(len(key))])
+    granted = F.col("__state").isNotNull() & state_key.eqNullSafe(own)
+    left = F.coalesce(F.col("__state.__left"), F.col("__stock"))
+    status = F.when(granted, GRANTED).when(left <= 0, OUT_OF_STOCK).otherwise(TOO_FEW)
+    return filled.select(*requests.columns, status.alias("status"), left.cast("bigint").alias("stock_left"))

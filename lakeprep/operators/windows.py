@@ -72,11 +72,12 @@ def fill_gaps(
     order: Sequence[str],
     cols: Sequence[str],
     chunk: Column | None = None,
+    backward: bool = True,
 ) -> DataFrame:
     """Fill each NULL in ``cols`` from the entity's nearest earlier non-NULL value,
-    else the nearest later one; an entity with no value keeps NULL.  Non-NULL
-    values never change (``ROWS`` frames over a unique ``order``).  Entity keys
-    must not be NULL.
+    else (with ``backward``) the nearest later one; an entity with no value
+    keeps NULL.  Non-NULL values never change (``ROWS`` frames over a unique
+    ``order``).  Entity keys must not be NULL.
 
     ``chunk`` is a column that is non-decreasing along ``order`` within an
     entity (for example a month number).  Rows are windowed per (entity,
@@ -97,7 +98,11 @@ def fill_gaps(
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     idx = list(enumerate(cols))
     fwd = ", ".join(f"last({_q(c)}, true) OVER (PARTITION BY {part} ORDER BY {asc} {running}) AS __f{i}" for i, c in idx)
-    bwd = ", ".join(f"last({_q(c)}, true) OVER (PARTITION BY {part} ORDER BY {desc} {running}) AS __b{i}" for i, c in idx)
+    bwd = ", ".join(
+        f"last({_q(c)}, true) OVER (PARTITION BY {part} ORDER BY {desc} {running}) AS __b{i}"
+        if backward else f"CAST(NULL AS {data.schema[c].dataType.simpleString()}) AS __b{i}"
+        for i, c in idx
+    )
     local = f"""SELECT *, {fwd}, row_number() OVER (PARTITION BY {part} ORDER BY {asc}) = 1 AS __first,
                   {bwd}, row_number() OVER (PARTITION BY {part} ORDER BY {desc}) = 1 AS __last
                FROM {{data}}"""

@@ -99,7 +99,15 @@ def allocation(checked_requests: DataFrame, checked_headers: DataFrame, products
         "order_id", "seq", F.col("item_code").alias("productCode"), "qty", "requested_at"
     )
     stock = products.select("productCode", F.col("quantityInStock").alias("stock"))
-    out = allocate_stock(timed, stock, item="productCode", qty="qty", order=["requested_at", "order_id", "seq"])
+    out = allocate_stock(
+        timed,
+        stock,
+        item="productCode",
+        qty="qty",
+        order=["requested_at", "order_id", "seq"],
+        key=["order_id", "seq"],
+        chunk=F.date_trunc("hour", "requested_at"),
+    )
     return out.select("order_id", "seq", "productCode", "qty", "status", "stock_left")
 
 

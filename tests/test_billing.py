@@ -42,7 +42,7 @@ def _allocate(spark, requests, stock, batch=10_000):
     st_ = spark.createDataFrame(list(stock.items()), "item string, stock int")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
     try:
-        out = allocate_stock(req, st_, "item", "qty", ["k"], partitions=3).collect()
+        out = allocate_stock(req, st_, "item", "qty", ["k"], ["k"], chunk=(F.col("k") / 7).cast("int")).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     return {r.k: (r.status, r.stock_left) for r in out}
