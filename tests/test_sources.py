@@ -54,8 +54,8 @@ def test_publish_repoints_without_deleting(spark, scratch):
     assert spark.read.parquet(first).count() == 3
 
 
-def test_typed_table_insert_casts_text(spark):
-    ensure_database(spark, "typed_test")
+def test_typed_table_insert_casts_text(spark, scratch):
+    ensure_database(spark, "typed_test", f"{scratch}/typed_test.db")
     create_table(spark, "typed_test.pay", spark.createDataFrame([], "id int, amount decimal(10,2)").schema, replace=True)
     append_rows(spark.createDataFrame([("1", "12.50")], "id string, amount string"), "typed_test.pay")
     row = read_table(spark, "typed_test.pay").first()
