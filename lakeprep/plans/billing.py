@@ -24,13 +24,14 @@ MAX_DELIVERY_KM = DELIVERY_TIERS[-1][0]
 MONEY = "decimal(38,2)"
 
 
-def validate_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each cart request with its trimmed code, parsed quantity and the first
-    reason it is rejected (NULL when valid)."""
+    reason it is rejected (NULL when valid); ``keep`` names input columns to
+    carry along (the arrival time, for allocation)."""
     code = F.trim("item_code")
     qty_text = F.trim("qty")
     known = products.select(F.col("productCode").alias("__known")).distinct()
-    typed = requests.select("order_id", "seq", code.alias("item_code"), qty_text.alias("__qty_text"))
+    typed = requests.select("order_id", "seq", code.alias("item_code"), qty_text.alias("__qty_text"), *keep)
     joined = typed.join(known, typed["item_code"] == known["__known"], "left")
     qty = parse_int_text("__qty_text")
     reason = (
@@ -40,7 +41,7 @@ def validate_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
         .when(qty.isNull(), "bad_qty")
         .when(qty < 1, "qty_below_1")
     )
-    return joined.select("order_id", "seq", "item_code", qty.alias("qty"), reason.alias("reason"))
+    return joined.select("order_id", "seq", "item_code", qty.alias("qty"), reason.alias("reason"), *keep)
 
 
 def validate_headers(headers: DataFrame) -> DataFrame:
@@ -88,16 +89,14 @@ def eligible(valid_headers: DataFrame) -> DataFrame:
     )
 
 
-def allocation(checked_requests: DataFrame, checked_headers: DataFrame, products: DataFrame,
-               requested_at: DataFrame) -> DataFrame:
+def allocation(checked_requests: DataFrame, checked_headers: DataFrame, products: DataFrame) -> DataFrame:
     """Grant or refuse each valid request of an eligible order against the shared
-    product stock, in order of (requested_at, order_id, seq)."""
+    product stock, in order of (requested_at, order_id, seq).  The checked
+    requests must carry ``requested_at``."""
     valid_headers = checked_headers.filter(F.col("reason").isNull())
     orders_ok = eligible(valid_headers).select("order_id")
     valid = checked_requests.filter(F.col("reason").isNull()).join(orders_ok, "order_id", "left_semi")
-    timed = valid.join(requested_at, ["order_id", "seq"]).select(
-        "order_id", "seq", F.col("item_code").alias("productCode"), "qty", "requested_at"
-    )
+    timed = valid.select("order_id", "seq", F.col("item_code").alias("productCode"), "qty", "requested_at")
     stock = products.select("productCode", F.col("quantityInStock").alias("stock"))
     out = allocate_stock(
         timed,
@@ -238,11 +237,9 @@ def _inputs(spark: SparkSession, base_dir: str):
 
 def _stages(spark: SparkSession, base_dir: str):
     requests, headers, products = _inputs(spark, base_dir)
-    checked_requests = validate_requests(requests, products)
+    checked_requests = validate_requests(requests, products, keep=("requested_at",))
     checked_headers = validate_headers(headers)
-    allocated = allocation(
-        checked_requests, checked_headers, products, requests.select("order_id", "seq", "requested_at")
-    )
+    allocated = allocation(checked_requests, checked_headers, products)
     return requests, headers, products, checked_requests, checked_headers, allocated
 
 
@@ -309,20 +306,22 @@ def billing_run(
     root = out_root or shared_dir(spark, "billing_run")
     ensure_database(spark, database, f"{root}/{database}.db")
     requests, headers, products = _inputs(spark, base_dir)
-    checked_requests = validate_requests(requests, products)
+    checked_requests = validate_requests(requests, products, keep=("requested_at",))
     checked_headers = validate_headers(headers)
-    table = lambda name: f"{database}.{name}"
 
-    publish(checked_requests.filter(F.col("reason").isNotNull()), root, "rejected_requests", table("rejected_requests"))
+    def table(name: str) -> str:
+        return f"{database}.{name}"
+
+
+    rejected = checked_requests.filter(F.col("reason").isNotNull()).drop("requested_at")
+    publish(rejected, root, "rejected_requests", table("rejected_requests"))
     publish(checked_headers.filter(F.col("reason").isNotNull()), root, "rejected_headers", table("rejected_headers"))
     publish(checked_requests, root, "checked_requests", table("checked_requests"))
     publish(checked_headers, root, "checked_headers", table("checked_headers"))
     checked_requests = spark.table(table("checked_requests"))
     checked_headers = spark.table(table("checked_headers"))
 
-    allocated = allocation(
-        checked_requests, checked_headers, products, requests.select("order_id", "seq", "requested_at")
-    )
+    allocated = allocation(checked_requests, checked_headers, products)
     publish(allocated, root, "allocation", table("allocation"))
     allocated = spark.table(table("allocation"))
 

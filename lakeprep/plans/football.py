@@ -280,7 +280,10 @@ def publish_silver(
     spark = prepare(spark)
     location = location or shared_dir(spark, "publish_silver", f"{database}.db")
     ensure_database(spark, database, location)
-    bronze = lambda t: read_bronze(spark, bronze_dir, t)
+
+    def bronze(table: str) -> DataFrame:
+        return read_bronze(spark, bronze_dir, table)
+
     raw_attributes = bronze("player_attributes")
     silver = {
         "league": silver_league_table(bronze("league"), bronze("country")),

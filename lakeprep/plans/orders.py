@@ -21,7 +21,7 @@ from lakeprep.functions import (
     with_year_month,
 )
 from lakeprep.operators.columns import normalize_names
-from lakeprep.operators.relational import row_counts, top_k
+from lakeprep.operators.relational import top_k
 from lakeprep.operators.windows import latest_per_key
 from lakeprep.session import load, new_run_id, prepare, shared_dir
 from lakeprep.sources.catalog import ensure_database, publish

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from lakeprep.functions import with_year_month
 from lakeprep.plans.orders import EXACT_MONEY, RAW_COLUMNS, valid_orders

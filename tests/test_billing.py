@@ -105,7 +105,7 @@ def _shop(spark):
 
 def test_bills_and_receipts(spark):
     products, headers, requests = _shop(spark)
-    checked_r = billing.validate_requests(requests, products)
+    checked_r = billing.validate_requests(requests, products, keep=("requested_at",))
     reasons = {(r.order_id, r.seq): r.reason for r in checked_r.collect()}
     assert reasons[(1, 2)] == "unknown_item" and reasons[(1, 3)] == "blank_item"
     assert reasons[(1, 4)] == "bad_qty" and reasons[(1, 5)] == "qty_below_1"
@@ -113,7 +113,7 @@ def test_bills_and_receipts(spark):
     checked_h = billing.validate_headers(headers)
     hr = {r.order_id: r.reason for r in checked_h.collect()}
     assert hr[5] == "blank_name" and hr[6] == "bad_distance" and hr[2] is None
-    alloc = billing.allocation(checked_r, checked_h, products, requests.select("order_id", "seq", "requested_at"))
+    alloc = billing.allocation(checked_r, checked_h, products)
     lines = billing.cart_lines_of(alloc, products)
     bills = {r.order_id: r for r in billing.bills_of(lines, checked_h, checked_r).collect()}
     assert bills[1].total_payable == Decimal("170.00") and bills[1].delivery_charge == 50
