@@ -162,3 +162,26 @@ def test_billing_run_writes_every_output(spark, tables, scratch):
         assert spark.table(f"billing_test.{t}").count() > 0
     again = billing.billing_run(spark, tables, out_root=scratch, database="billing_test")
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, bills.collect()), key=repr)
+
+
+def test_hot_product_matches_sequential_rule(spark):
+    # Made-up demand: one product gets most requests, with sizes that keep
+    # refusing and granting long after the opening run of grants.
+    import random
+
+    rng = random.Random(7)
+    requests = []
+    for i in range(3000):
+        item = "hot" if rng.random() < 0.7 else rng.choice("abc")
+        requests.append((i, item, rng.choice([1, 1, 2, 3, 5, 8, 13, 40])))
+    stock = {"hot": 300, "a": 50, "b": 0, "c": 5}
+    assert _allocate(spark, requests, stock, batch=64) == _brute(requests, stock)
+
+
+def test_allocation_plan_bounds_the_sequential_part(spark, capsys):
+    req = spark.createDataFrame([(1, "a", 1)], "k bigint, item string, qty int")
+    st_ = spark.createDataFrame([("a", 5)], "item string, stock int")
+    capsys.readouterr()
+    allocate_stock(req, st_, "item", "qty", ["k"], ["k"], chunk=F.col("k")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("WindowGroupLimit") >= 2
