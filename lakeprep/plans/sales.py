@@ -251,6 +251,25 @@ def team_revenue(details, orders, accounts, employees) -> DataFrame:
     )
 
 
+def open_order_exposure(details: DataFrame, orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per customer with a credit limit and open orders (not shipped, not
+    cancelled): how many, their order-line value, and whether it exceeds the limit."""
+    open_heads = orders.filter(F.col("shippedDate").isNull() & (F.col("status") != "Cancelled")).select(
+        "orderNumber", "customerNumber"
+    )
+    per_customer = (
+        revenue_per_order(details)
+        .join(open_heads, "orderNumber")
+        .groupBy("customerNumber")
+        .agg(F.count(F.lit(1)).alias("open_orders"), F.sum("revenue").cast(REVENUE).alias("open_value"))
+    )
+    limits = accounts.filter(F.col("creditLimit").isNotNull()).select("customerNumber", "creditLimit")
+    return per_customer.join(limits, "customerNumber").select(
+        "customerNumber", "creditLimit", "open_orders", "open_value",
+        (F.col("open_value") > F.col("creditLimit")).alias("over_limit"),
+    )
+
+
 def key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Repeated or NULL declared-key values over the given tables."""
     parts = [duplicate_keys(df, DECLARED_KEYS[name], name) for name, df in tables.items()]
@@ -351,6 +370,11 @@ def office_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_per_office(*_t(spark, base_dir, "order_details", "purchase_orders", "accounts", "employees"))
 
 
+def credit_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open order value against each customer's credit limit."""
+    return open_order_exposure(*_t(spark, base_dir, "order_details", "purchase_orders", "accounts"))
+
+
 def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers that never ordered."""
     return silent_customers(*_t(spark, base_dir, "accounts", "purchase_orders"))
@@ -521,6 +545,17 @@ JOIN employees e ON a.salesRepEmployeeNumber = e.employeeNumber
 GROUP BY e.officeCode
 """
 
+CREDIT_EXPOSURE_SQL = f"""
+SELECT a.customerNumber, a.creditLimit, COUNT(DISTINCT o.orderNumber) AS open_orders,
+       CAST(SUM({_LINE}) AS DECIMAL(31,2)) AS open_value,
+       SUM({_LINE}) > a.creditLimit AS over_limit
+FROM order_details d
+JOIN purchase_orders o ON d.orderNumber = o.orderNumber
+JOIN accounts a ON o.customerNumber = a.customerNumber
+WHERE o.shippedDate IS NULL AND o.status <> 'Cancelled' AND a.creditLimit IS NOT NULL
+GROUP BY a.customerNumber, a.creditLimit
+"""
+
 CUSTOMERS_WITHOUT_ORDERS_SQL = """
 SELECT a.customerNumber, a.customerName, a.country FROM accounts a
 WHERE NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.customerNumber = a.customerNumber)

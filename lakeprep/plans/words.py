@@ -53,5 +53,3 @@ WORD_COUNT_SQL = """
 WITH lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents)
 SELECT word, COUNT(*) AS count FROM (SELECT unnest(string_split(line, ' ')) AS word FROM lines) t GROUP BY word
 """
-
-

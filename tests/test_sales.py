@@ -29,6 +29,7 @@ CASES = [
     ("column_violations_report", sales.COLUMN_VIOLATIONS_SQL),
     ("orphan_rows_report", sales.ORPHAN_ROWS_SQL),
     ("lookup_account", sales.LOOKUP_ACCOUNT_SQL),
+    ("credit_exposure", sales.CREDIT_EXPOSURE_SQL),
 ]
 
 
