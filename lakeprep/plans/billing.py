@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions import parse_finite_number, parse_int_text
 from lakeprep.operators.allocation import GRANTED, allocate_stock
-from lakeprep.session import load, prepare, shared_dir
+from lakeprep.session import cut_lineage, load, prepare, shared_dir
 from lakeprep.sources.catalog import ensure_database, publish
 
 # Delivery tiers: (upper bound in km, inclusive; charge).  Beyond the last
@@ -279,9 +279,11 @@ def bill_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def render_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Receipt text per delivered or picked-up bill."""
+    """Receipt text per delivered or picked-up bill.  Cart lines feed both the
+    bills and the receipt text, so they are materialized once (granted lines
+    are bounded by the total stock)."""
     _, _, products, checked_requests, checked_headers, allocated = _stages(spark, base_dir)
-    lines = cart_lines_of(allocated, products)
+    lines = cut_lineage(cart_lines_of(allocated, products))
     return receipts_of(bills_of(lines, checked_headers, checked_requests), lines, checked_headers)
 
 
