@@ -8,7 +8,7 @@ each player's dated measurements.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions import epoch_ms_to_date
@@ -220,6 +220,18 @@ def standings(matches: DataFrame) -> DataFrame:
     )
 
 
+def leaders(table: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` best teams per league and season: most points, then best goal
+    difference, then most goals, then the smaller team id.  ``row_number <= k``
+    is limited on both sides of the shuffle."""
+    diff = F.col("goals_for") - F.col("goals_against")
+    w = Window.partitionBy("league_id", "season").orderBy(
+        F.col("points").desc(), diff.desc(), F.col("goals_for").desc(), F.col("team_api_id")
+    )
+    ranked = table.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= k)
+    return ranked.select("league_id", "season", "position", "team_api_id", "points", diff.alias("goal_difference"))
+
+
 def home_advantage(matches: DataFrame) -> DataFrame:
     """Share of home wins, draws and away wins per league and season."""
     home, away = F.col("home_team_goal"), F.col("away_team_goal")
@@ -362,6 +374,11 @@ def league_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return standings(load(prepare(spark), base_dir, "matches"))
 
 
+def league_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top three teams per league and season."""
+    return leaders(standings(load(prepare(spark), base_dir, "matches")))
+
+
 def home_advantage_by_league(spark: SparkSession, base_dir: str) -> DataFrame:
     """Home win, draw and away win shares per league and season."""
     return home_advantage(load(prepare(spark), base_dir, "matches"))
@@ -462,6 +479,16 @@ SELECT league_id, season, team_api_id, COUNT(*) AS played,
 FROM s GROUP BY 1, 2, 3
 """
 
+LEAGUE_LEADERS_SQL = f"""
+SELECT league_id, season, CAST(position AS INTEGER) AS position, team_api_id, points,
+       goals_for - goals_against AS goal_difference
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY league_id, season
+           ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC, team_api_id) AS position
+  FROM ({LEAGUE_TABLE_SQL}) t) r
+WHERE position <= 3
+"""
+
 HOME_ADVANTAGE_BY_LEAGUE_SQL = """
 SELECT league_id, season, COUNT(*) AS matches,
   COUNT(*) FILTER (WHERE home_team_goal > away_team_goal) AS home_wins,

@@ -162,6 +162,16 @@ def customer_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def first_orders_by_month(clean: DataFrame) -> DataFrame:
+    """Customers (non-NULL ids) whose first clean order falls in each month."""
+    known = clean.filter(F.col("order_customer_id").isNotNull())
+    first = known.groupBy("order_customer_id").agg(F.min("order_date").alias("first_order_date"))
+    return first.groupBy(
+        F.year("first_order_date").cast("int").alias("order_year"),
+        F.month("first_order_date").cast("int").alias("order_month"),
+    ).agg(F.count(F.lit(1)).alias("new_customers"))
+
+
 def status_mix(clean: DataFrame) -> DataFrame:
     """Clean orders and revenue per year, month and status."""
     return clean.groupBy("order_year", "order_month", "order_status").agg(
@@ -268,6 +278,11 @@ def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_summary(clean_raw_orders(spark, base_dir))
 
 
+def new_customers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers placing their first clean order, per month."""
+    return first_orders_by_month(clean_raw_orders(spark, base_dir))
+
+
 def order_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean orders per month and status."""
     return status_mix(clean_raw_orders(spark, base_dir))
@@ -429,6 +444,13 @@ FROM ({CLEAN_ORDERS_SQL}) c
 GROUP BY order_year, order_month, order_status
 """
 
+NEW_CUSTOMERS_PER_MONTH_SQL = f"""
+SELECT CAST(year(f) AS INTEGER) AS order_year, CAST(month(f) AS INTEGER) AS order_month, COUNT(*) AS new_customers
+FROM (SELECT order_customer_id, MIN(order_date) AS f FROM ({CLEAN_ORDERS_SQL}) c
+      WHERE order_customer_id IS NOT NULL GROUP BY order_customer_id) x
+GROUP BY 1, 2
+"""
+
 DUPLICATE_RAW_ORDER_IDS_SQL = """
 WITH k AS (
   SELECT CASE WHEN trim(order_id, ' ') <> '' THEN trim(order_id, ' ') END AS key, *

@@ -132,6 +132,7 @@ def test_team_filters_denied_and_null_short_names(spark):
         ("player_rating_progress", football.PLAYER_RATING_PROGRESS_SQL),
         ("league_table", football.LEAGUE_TABLE_SQL),
         ("home_advantage_by_league", football.HOME_ADVANTAGE_BY_LEAGUE_SQL),
+        ("league_leaders", football.LEAGUE_LEADERS_SQL),
         ("player_appearances", football.PLAYER_APPEARANCES_SQL),
     ],
 )

@@ -160,6 +160,7 @@ def test_approximations_hold_their_bounds(spark, tables):
         ("duplicate_raw_order_ids", orders.DUPLICATE_RAW_ORDER_IDS_SQL),
         ("customer_order_summary", orders.CUSTOMER_ORDER_SUMMARY_SQL),
         ("order_status_mix", orders.ORDER_STATUS_MIX_SQL),
+        ("new_customers_per_month", orders.NEW_CUSTOMERS_PER_MONTH_SQL),
         ("parse_order_fields", orders.PARSE_ORDER_FIELDS_SQL),
         ("parse_iso_order_dates", orders.PARSE_ISO_ORDER_DATES_SQL),
         ("normalize_order_headers", orders.NORMALIZE_ORDER_HEADERS_SQL),
