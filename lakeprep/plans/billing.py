@@ -243,16 +243,30 @@ def _stages(spark: SparkSession, base_dir: str):
     return requests, headers, products, checked_requests, checked_headers, allocated
 
 
-def validate_cart_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every cart request with its rejection reason (NULL when valid)."""
+def validate_cart_requests(
+    spark: SparkSession, base_dir: str, out_root: str | None = None, database: str = "billing"
+) -> DataFrame:
+    """Every cart request with its rejection reason (NULL when valid); rejected
+    requests are published to the quarantine table ``<database>.rejected_requests``."""
     requests, _, products = _inputs(spark, base_dir)
-    return validate_requests(requests, products)
+    checked = validate_requests(requests, products)
+    root = out_root or shared_dir(spark, "validate_cart_requests")
+    ensure_database(spark, database, f"{root}/{database}.db")
+    publish(checked.filter(F.col("reason").isNotNull()), root, "rejected_requests", f"{database}.rejected_requests")
+    return checked
 
 
-def validate_delivery_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every order header with its rejection reason (NULL when valid)."""
+def validate_delivery_customers(
+    spark: SparkSession, base_dir: str, out_root: str | None = None, database: str = "billing"
+) -> DataFrame:
+    """Every order header with its rejection reason (NULL when valid); rejected
+    headers are published to the quarantine table ``<database>.rejected_headers``."""
     _, headers, _ = _inputs(spark, base_dir)
-    return validate_headers(headers)
+    checked = validate_headers(headers)
+    root = out_root or shared_dir(spark, "validate_delivery_customers")
+    ensure_database(spark, database, f"{root}/{database}.db")
+    publish(checked.filter(F.col("reason").isNotNull()), root, "rejected_headers", f"{database}.rejected_headers")
+    return checked
 
 
 def delivery_charges(spark: SparkSession, base_dir: str) -> DataFrame:

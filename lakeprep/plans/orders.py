@@ -243,24 +243,59 @@ def parse_iso_order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def clean_raw_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One typed, valid row per order id (latest valid version)."""
+def clean_orders_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean orders computed from the raw export (nothing written)."""
     return clean_orders(read_raw_orders(prepare(spark), base_dir))
 
 
-def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly revenue summary of clean orders, in date order."""
-    return monthly_summary(clean_raw_orders(spark, base_dir))
+def clean_raw_orders(
+    spark: SparkSession, base_dir: str, out_root: str | None = None, database: str = "order_reports"
+) -> DataFrame:
+    """One typed, valid row per order id (latest valid version).
+
+    Publishes ``<database>.clean_orders`` and ``<database>.cleaning_row_counts``
+    (raw, valid and clean rows) as new versions and returns the published
+    clean orders."""
+    spark = prepare(spark)
+    root = out_root or shared_dir(spark, "clean_raw_orders")
+    ensure_database(spark, database, f"{root}/{database}.db")
+    raw = read_raw_orders(spark, base_dir)
+    publish(clean_orders(raw), root, "clean_orders", table=f"{database}.clean_orders")
+    publish(cleaning_counts(raw), root, "cleaning_row_counts", table=f"{database}.cleaning_row_counts")
+    return spark.table(f"{database}.clean_orders")
+
+
+def monthly_revenue(
+    spark: SparkSession, base_dir: str, out_root: str | None = None, database: str = "order_reports"
+) -> DataFrame:
+    """Monthly revenue summary of clean orders, in date order.  The summary is
+    also written as one headed CSV report, ``<database>.monthly_revenue_report``,
+    replacing the previous report."""
+    spark = prepare(spark)
+    monthly = monthly_summary(clean_orders_from(spark, base_dir))
+    root = out_root or shared_dir(spark, "monthly_revenue")
+    ensure_database(spark, database, f"{root}/{database}.db")
+    publish(monthly.coalesce(1), root, "monthly_revenue_report", table=f"{database}.monthly_revenue_report",
+            fmt="csv", options=EXACT_CSV)
+    return monthly
 
 
 def top_revenue_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """The single month with the most revenue."""
-    return best_month(monthly_revenue(spark, base_dir))
+    return best_month(monthly_summary(clean_orders_from(spark, base_dir)))
 
 
-def quarantine_raw_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Invalid raw rows with the first reason each fails."""
-    return quarantine(read_raw_orders(prepare(spark), base_dir))
+def quarantine_raw_orders(
+    spark: SparkSession, base_dir: str, out_root: str | None = None, database: str = "order_reports"
+) -> DataFrame:
+    """Invalid raw rows with the first reason each fails, published as
+    ``<database>.quarantined_orders`` and returned."""
+    spark = prepare(spark)
+    root = out_root or shared_dir(spark, "quarantine_raw_orders")
+    ensure_database(spark, database, f"{root}/{database}.db")
+    publish(quarantine(read_raw_orders(spark, base_dir)), root, "quarantined_orders",
+            table=f"{database}.quarantined_orders")
+    return spark.table(f"{database}.quarantined_orders")
 
 
 def cleaning_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,32 +310,32 @@ def duplicate_raw_order_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-customer order count, revenue and first/last order date."""
-    return customer_summary(clean_raw_orders(spark, base_dir))
+    return customer_summary(clean_orders_from(spark, base_dir))
 
 
 def new_customers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers placing their first clean order, per month."""
-    return first_orders_by_month(clean_raw_orders(spark, base_dir))
+    return first_orders_by_month(clean_orders_from(spark, base_dir))
 
 
 def order_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean orders per month and status."""
-    return status_mix(clean_raw_orders(spark, base_dir))
+    return status_mix(clean_orders_from(spark, base_dir))
 
 
 def approx_customers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct customers per month."""
-    return customers_per_month_estimate(clean_raw_orders(spark, base_dir))
+    return customers_per_month_estimate(clean_orders_from(spark, base_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 order value per month."""
-    return order_value_quantiles(clean_raw_orders(spark, base_dir))
+    return order_value_quantiles(clean_orders_from(spark, base_dir))
 
 
 def approx_heavy_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers with a large share of clean orders."""
-    return heavy_customers(clean_raw_orders(spark, base_dir))
+    return heavy_customers(clean_orders_from(spark, base_dir))
 
 
 def read_orders_csv(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:

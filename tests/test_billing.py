@@ -185,3 +185,10 @@ def test_allocation_plan_bounds_the_sequential_part(spark, capsys):
     allocate_stock(req, st_, "item", "qty", ["k"], ["k"], chunk=F.col("k")).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_validation_jobs_quarantine_rejects(spark, tables, scratch):
+    checked = billing.validate_cart_requests(spark, tables, out_root=scratch, database="reject_test")
+    assert spark.table("reject_test.rejected_requests").count() == checked.filter("reason IS NOT NULL").count() > 0
+    heads = billing.validate_delivery_customers(spark, tables, out_root=scratch, database="reject_test")
+    assert spark.table("reject_test.rejected_headers").count() == heads.filter("reason IS NOT NULL").count() > 0

@@ -115,7 +115,7 @@ def test_csv_round_trip_is_exact(spark, scratch):
 
 
 def test_approximations_hold_their_bounds(spark, tables):
-    clean = orders.clean_raw_orders(spark, tables)
+    clean = orders.clean_orders_from(spark, tables)
     exact = {
         (r.order_year, r.order_month): r.n
         for r in clean.groupBy("order_year", "order_month")
@@ -181,3 +181,14 @@ def test_report_job_reruns_to_the_same_outputs(spark, tables, scratch):
     assert sum(1 for r in rows1 if r[-1]) == 1
     report = spark.table("orders_test.monthly_revenue_report").collect()
     assert len(report) == len(rows1)
+
+
+def test_jobs_write_their_outputs(spark, tables, scratch):
+    clean = orders.clean_raw_orders(spark, tables, out_root=scratch, database="clean_test")
+    counts = spark.table("clean_test.cleaning_row_counts").first()
+    assert counts.clean_rows == clean.count() and counts.raw_rows >= counts.valid_rows >= counts.clean_rows
+    monthly = orders.monthly_revenue(spark, tables, out_root=scratch, database="clean_test")
+    report = spark.table("clean_test.monthly_revenue_report")
+    assert report.count() == monthly.count() and "total_revenue" in report.columns
+    quarantined = orders.quarantine_raw_orders(spark, tables, out_root=scratch, database="clean_test")
+    assert spark.table("clean_test.quarantined_orders").count() == quarantined.count() == counts.raw_rows - counts.valid_rows

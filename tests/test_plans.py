@@ -16,7 +16,7 @@ def plan(df, capsys) -> str:
 
 
 def test_latest_version_is_limited_before_the_shuffle(spark, tables, capsys):
-    p = plan(orders.clean_raw_orders(spark, tables), capsys)
+    p = plan(orders.clean_orders_from(spark, tables), capsys)
     assert p.count("WindowGroupLimit") >= 2
 
 
