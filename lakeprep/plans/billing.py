@@ -292,13 +292,20 @@ def bill_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return bills_of(cart_lines_of(allocated, products), checked_headers, checked_requests)
 
 
-def render_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Receipt text per delivered or picked-up bill.  Cart lines feed both the
-    bills and the receipt text, so they are materialized once (granted lines
-    are bounded by the total stock)."""
+def render_receipts(
+    spark: SparkSession, base_dir: str, out_root: str | None = None, database: str = "billing"
+) -> DataFrame:
+    """Receipt text per delivered or picked-up bill, stored as rows keyed by
+    order id in ``<database>.receipts``.  Cart lines feed both the bills and the
+    receipt text, so they are materialized once (granted lines are bounded by
+    the total stock)."""
     _, _, products, checked_requests, checked_headers, allocated = _stages(spark, base_dir)
     lines = cut_lineage(cart_lines_of(allocated, products))
-    return receipts_of(bills_of(lines, checked_headers, checked_requests), lines, checked_headers)
+    receipts = receipts_of(bills_of(lines, checked_headers, checked_requests), lines, checked_headers)
+    root = out_root or shared_dir(spark, "render_receipts")
+    ensure_database(spark, database, f"{root}/{database}.db")
+    publish(receipts, root, "receipts", f"{database}.receipts")
+    return spark.table(f"{database}.receipts")
 
 
 def item_demand_vs_stock(spark: SparkSession, base_dir: str) -> DataFrame:

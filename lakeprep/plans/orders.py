@@ -9,7 +9,7 @@ are chosen, so an older valid row beats a newer invalid one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions import (
@@ -98,6 +98,28 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return with_year_month(latest, "order_date", "order")
 
 
+def observed_cleaning(raw: DataFrame) -> tuple[DataFrame, Observation, Observation]:
+    """Clean orders plus two observations filled while they are written: raw and
+    valid row counts (seen before the version choice) and clean row count.
+    Counting rides along with the one pass that writes the table."""
+    raw = normalize_names(raw)
+    p = parsed_fields()
+    typed = raw.select(*[e.alias(n) for n, e in p.items()])
+    valid = rejection_reason({c: F.col(c) for c in typed.columns}).isNull()
+    seen = Observation("cleaning_input")
+    typed = typed.observe(seen, F.count(F.lit(1)).alias("raw_rows"), F.count_if(valid).alias("valid_rows"))
+    latest = latest_per_key(typed.filter(valid), ["order_id"], latest_version_order())
+    kept = Observation("cleaning_output")
+    clean = with_year_month(latest, "order_date", "order").observe(kept, F.count(F.lit(1)).alias("clean_rows"))
+    return clean, seen, kept
+
+
+def counts_frame(spark: SparkSession, seen: Observation, kept: Observation) -> DataFrame:
+    """The observed cleaning counts as a one-row DataFrame."""
+    row = (int(seen.get["raw_rows"]), int(seen.get["valid_rows"]), int(kept.get["clean_rows"]))
+    return spark.createDataFrame([row], "raw_rows bigint, valid_rows bigint, clean_rows bigint")
+
+
 def monthly_summary(clean: DataFrame) -> DataFrame:
     """Revenue total, average order value and order count per year and month."""
     agg = clean.groupBy("order_year", "order_month").agg(
@@ -259,9 +281,9 @@ def clean_raw_orders(
     spark = prepare(spark)
     root = out_root or shared_dir(spark, "clean_raw_orders")
     ensure_database(spark, database, f"{root}/{database}.db")
-    raw = read_raw_orders(spark, base_dir)
-    publish(clean_orders(raw), root, "clean_orders", table=f"{database}.clean_orders")
-    publish(cleaning_counts(raw), root, "cleaning_row_counts", table=f"{database}.cleaning_row_counts")
+    clean, seen, kept = observed_cleaning(read_raw_orders(spark, base_dir))
+    publish(clean, root, "clean_orders", table=f"{database}.clean_orders")
+    publish(counts_frame(spark, seen, kept), root, "cleaning_row_counts", table=f"{database}.cleaning_row_counts")
     return spark.table(f"{database}.clean_orders")
 
 
@@ -361,11 +383,10 @@ def order_revenue_report(
     spark = prepare(spark)
     root = out_root or shared_dir(spark, "order_revenue_report")
     ensure_database(spark, database, f"{root}/{database}.db")
-    raw = read_raw_orders(spark, base_dir)
-
-    publish(clean_orders(raw), root, "clean_orders", table=f"{database}.clean_orders")
+    cleaned, seen, kept = observed_cleaning(read_raw_orders(spark, base_dir))
+    publish(cleaned, root, "clean_orders", table=f"{database}.clean_orders")
     clean = spark.table(f"{database}.clean_orders")
-    publish(cleaning_counts(raw), root, "cleaning_row_counts", table=f"{database}.cleaning_row_counts")
+    publish(counts_frame(spark, seen, kept), root, "cleaning_row_counts", table=f"{database}.cleaning_row_counts")
 
     monthly = monthly_summary(clean)
     publish(monthly.coalesce(1), root, "monthly_revenue_report", table=f"{database}.monthly_revenue_report",

@@ -127,6 +127,7 @@ def start_monthly_revenue(
     best = best_versions(valid_orders(raw_order_stream(spark, source_dir, files_per_batch)))
     versions_dir = f"{summary_dir.rstrip('/')}/versions"
     deltas_dir = f"{summary_dir.rstrip('/')}/deltas"
+    current_dir = f"{summary_dir.rstrip('/')}/current"
 
     def record(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -136,17 +137,22 @@ def start_monthly_revenue(
         write_batch(monthly_deltas(signed), deltas_dir, batch_id)
         write_batch(batch, versions_dir, batch_id)
         batch.unpersist()
+        # The updated summary itself: one row per month, rebuilt from the
+        # signed changes of this and every earlier batch.
+        deltas = read_log(batch.sparkSession, deltas_dir, DELTA_LOG_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        write_batch(summary_of(deltas), current_dir, batch_id)
 
     writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(record)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_monthly_revenue(spark: SparkSession, summary_dir: str) -> DataFrame:
-    """The current monthly summary: logged signed changes summed per month."""
-    schema = schema_of("order_year int, order_month int, revenue_delta decimal(38,8), orders_delta bigint")
-    log = read_log(spark, f"{summary_dir.rstrip('/')}/deltas", schema)
-    totals = log.groupBy("order_year", "order_month").agg(
+DELTA_LOG_SCHEMA = schema_of("order_year int, order_month int, revenue_delta decimal(38,8), orders_delta bigint")
+
+
+def summary_of(deltas: DataFrame) -> DataFrame:
+    """Monthly summary from signed monthly changes."""
+    totals = deltas.groupBy("order_year", "order_month").agg(
         F.sum("revenue_delta").cast("double").alias("total_revenue"),
         F.sum("orders_delta").cast("bigint").alias("total_orders"),
     )
@@ -159,6 +165,12 @@ def read_monthly_revenue(spark: SparkSession, summary_dir: str) -> DataFrame:
     )
 
 
+def read_monthly_revenue(spark: SparkSession, summary_dir: str) -> DataFrame:
+    """The current monthly summary: every logged signed change summed per month
+    (equal to the summary table written by the latest batch)."""
+    return summary_of(read_log(spark, f"{summary_dir.rstrip('/')}/deltas", DELTA_LOG_SCHEMA))
+
+
 def run_monthly_revenue(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, summary_dir: str, files_per_batch: int = 1
 ) -> DataFrame:

@@ -192,3 +192,9 @@ def test_jobs_write_their_outputs(spark, tables, scratch):
     assert report.count() == monthly.count() and "total_revenue" in report.columns
     quarantined = orders.quarantine_raw_orders(spark, tables, out_root=scratch, database="clean_test")
     assert spark.table("clean_test.quarantined_orders").count() == quarantined.count() == counts.raw_rows - counts.valid_rows
+
+
+def test_observed_counts_equal_direct_counts(spark, raw):
+    clean, seen, kept = orders.observed_cleaning(raw)
+    clean.write.format("noop").mode("overwrite").save()
+    assert tuple(orders.counts_frame(spark, seen, kept).first()) == tuple(orders.cleaning_counts(raw).first())
