@@ -167,29 +167,33 @@ def collapse_runs(
     chunk: Column | None = None,
 ) -> DataFrame:
     """Keep an entity's first row and every row whose ``col`` differs from the row
-    just before it (NULL equals NULL and differs from any value).
+    just before it (NULL equals NULL and differs from any value).  Entity keys
+    must not be NULL.
 
     With ``chunk`` (non-decreasing along ``order``) rows are compared inside
-    (entity, chunk) window partitions and the first row of a chunk is compared
-    with the last row of the entity's previous non-empty chunk, found through a
-    small per-chunk summary.
+    (entity, chunk) window partitions; the first row of a chunk is compared
+    with the last row of the entity's previous chunk, taken from a summary of
+    one row per chunk.  The plan is one SQL statement.
     """
-    data, ck = _chunked(df, chunk)
-    part = [*keys, *ck]
-    w = Window.partitionBy(*part).orderBy(*order)
-    local = data.withColumns(
-        {"__prev": F.lag(col).over(w), "__pos": F.row_number().over(w)}
-    )
-    order_key = F.struct(*[F.col(o) for o in order])
-    summary = data.groupBy(*part).agg(F.max_by(F.struct(F.col(col).alias("v")), order_key).alias("__last"))
-    prev_chunk = Window.partitionBy(*keys).orderBy(*ck)
-    carried = summary.select(
-        *part,
-        F.lag("__last").over(prev_chunk).alias("__chunk_prev"),
-    )
-    joined = local.join(carried, on=part, how="left")
-    first_in_chunk = F.col("__pos") == 1
-    prev_value = F.when(first_in_chunk, F.col("__chunk_prev.v")).otherwise(F.col("__prev"))
-    has_prev = F.when(first_in_chunk, F.col("__chunk_prev").isNotNull()).otherwise(F.lit(True))
-    keep = ~has_prev | ~F.col(col).eqNullSafe(prev_value)
-    return joined.filter(keep).select(*df.columns)
+    data = df.withColumn("__chunk", chunk if chunk is not None else F.lit(0))
+    part = ", ".join([*map(_q, keys), "__chunk"])
+    by_keys = ", ".join(map(_q, keys))
+    asc = ", ".join(_q(o) for o in order)
+    desc = ", ".join(_q(o) + " DESC" for o in order)
+    c = _q(col)
+    on = " AND ".join([*(f"l.{_q(k)} = p.{_q(k)}" for k in keys), "l.__chunk = p.__chunk"])
+    out = ", ".join(f"l.{_q(x)}" for x in df.columns)
+    sql = f"""
+    WITH local AS (
+      SELECT *, lag({c}) OVER (PARTITION BY {part} ORDER BY {asc}) AS __prev,
+             row_number() OVER (PARTITION BY {part} ORDER BY {asc}) AS __pos,
+             row_number() OVER (PARTITION BY {part} ORDER BY {desc}) = 1 AS __last
+      FROM {{data}}),
+    chunk_last AS (SELECT {part}, named_struct('v', {c}) AS __lv FROM local WHERE __last),
+    previous AS (
+      SELECT {part}, lag(__lv) OVER (PARTITION BY {by_keys} ORDER BY __chunk) AS __chunk_prev FROM chunk_last)
+    SELECT {out} FROM local l LEFT JOIN previous p ON {on}
+    WHERE CASE WHEN l.__pos = 1 THEN p.__chunk_prev IS NULL OR NOT (l.{c} <=> p.__chunk_prev.v)
+               ELSE NOT (l.{c} <=> l.__prev) END
+    """
+    return df.sparkSession.sql(sql, data=data)
