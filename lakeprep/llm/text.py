@@ -16,6 +16,13 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and every other letter as it is."""
+    # The built-in function is faster, but equal for texts of ASCII only.
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as one struct ``row``.
 

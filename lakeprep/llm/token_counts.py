@@ -8,10 +8,10 @@ are remembered in each Python worker.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import pandas as pd
 import regex
@@ -30,6 +30,9 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 REMEMBERED = 1 << 19
 # Marks a part whose white space belongs together with its neighbour's.
 _TANGLED = 1 << 50
+# Symbols take this many bits; the last one marks the right half of a merged pair.
+_BITS = 24
+_GONE = (1 << _BITS) - 1
 
 
 def byte_signs() -> dict[str, int]:
@@ -58,39 +61,44 @@ class TokenCounter:
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         signs = byte_signs()
         symbols: dict[str, int] = dict(signs)
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        # Rank of each pair of symbols, and the symbol that each rank makes.
+        self.ranks: dict[int, int] = {}
+        self.made: list[int] = []
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            joined = symbols.setdefault(left + right, 256 + rank)
-            self.merges.setdefault((symbols[left], symbols[right]), (rank, joined))
+            self.made.append(symbols.setdefault(left + right, 256 + rank))
+            self.ranks.setdefault(symbols[left] << _BITS | symbols[right], rank)
         self.pieces: dict[str, int] = {}
         self.parts: dict[str, int] = {}
 
     def piece(self, text: str) -> int:
         """Tokens of one piece of the split."""
-        symbols: list[int] = list(text.encode())
-        end, merges = len(symbols), self.merges
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        heap = [(merges[pair][0], i) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if pair in merges]
-        heapq.heapify(heap)
+        symbols = list(text.encode())
+        end, rank_of, made = len(symbols), self.ranks.get, self.made
+        # Heap items order by rank, then by place; a place is the left symbol's index.
+        heap = [rank << 32 | i for i in range(end - 1) if (rank := rank_of(symbols[i] << _BITS | symbols[i + 1])) is not None]
+        if not heap:
+            return end
+        heapify(heap)
+        after, before = list(range(1, end + 1)), list(range(-1, end))
         count = end
         while heap:
-            rank, at = heapq.heappop(heap)
+            item = heappop(heap)
+            at, rank = item & 0xFFFFFFFF, item >> 32
             right = after[at]
             # Either symbol may have been merged since this pair was pushed.
-            found = merges.get((symbols[at], symbols[right])) if right < end else None
-            if found is None or found[0] != rank:
+            if right >= end or rank_of(symbols[at] << _BITS | symbols[right]) != rank:
                 continue
-            symbols[at], symbols[right] = found[1], -1
+            joined = symbols[at] = made[rank]
+            symbols[right] = _GONE
             count -= 1
             follower, previous = after[right], before[at]
             after[at] = follower
-            if follower < end:
-                before[follower] = at
-                if (pair := merges.get((found[1], symbols[follower]))) is not None:
-                    heapq.heappush(heap, (pair[0], at))
-            if previous >= 0 and (pair := merges.get((symbols[previous], found[1]))) is not None:
-                heapq.heappush(heap, (pair[0], previous))
+            before[follower] = at
+            if follower < end and (rank := rank_of(joined << _BITS | symbols[follower])) is not None:
+                heappush(heap, rank << 32 | at)
+            if previous >= 0 and (rank := rank_of(symbols[previous] << _BITS | joined)) is not None:
+                heappush(heap, rank << 32 | previous)
         return count
 
     def split_and_count(self, text: str) -> int:
