@@ -8,7 +8,6 @@ number of words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +31,21 @@ def odd_numbers(count: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 2**63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=1)
-def _tables() -> tuple[np.ndarray, np.ndarray]:
-    """For each byte: its value with A-Z lowered, and whether it is white space."""
-    lowered = np.arange(256)
-    lowered[65:91] += 32
-    blank = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-    return odd_numbers(256, 1)[lowered], blank
+# For each byte: a number for its value with A-Z lowered, and whether it is white space.
+_NUMBERS = odd_numbers(256, 1)[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
+_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+# Powers of the base and its inverse, by their number; made once in each task.
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-@lru_cache(maxsize=4)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    return tuple(np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(length, base, np.uint64)])) for base in (_BASE, inverse))
+    """At least ``length`` powers of the base, and of its inverse."""
+    size = 1 << max(length.bit_length(), STRETCH.bit_length())
+    if size not in _POWERS:
+        bases = (_BASE, pow(_BASE, -1, 1 << 64))
+        _POWERS.clear()
+        _POWERS[size] = tuple(np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)])) for base in bases)
+    return _POWERS[size]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +58,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def stretches(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about ``STRETCH`` bytes that end between texts or words."""
-    blank, at, stop = _tables()[1], int(ends[0]), int(ends[-1])
+    at, stop = int(ends[0]), int(ends[-1])
     while at < stop:
         cut = min(at + STRETCH, stop)
         if cut < stop:
@@ -65,7 +66,7 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
             if bound > at:
                 cut = bound
             else:
-                while cut < stop and not blank[data[cut]]:
+                while cut < stop and not _BLANK[data[cut]]:
                     cut += 1
         yield at, cut
         at = cut
@@ -73,7 +74,7 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def word_places(data: np.ndarray, ends: np.ndarray, at: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
     """First and last-plus-one byte of every word between ``at`` and ``stop``."""
-    solid = ~_tables()[1][data[at:stop]]
+    solid = ~_BLANK[data[at:stop]]
     edges = ends[(ends > at) & (ends < stop)] - at
     gap_before, gap_after = np.ones(stop - at, bool), np.ones(stop - at, bool)
     gap_before[1:], gap_after[:-1] = ~solid[:-1], ~solid[1:]
@@ -84,7 +85,7 @@ def word_places(data: np.ndarray, ends: np.ndarray, at: int, stop: int) -> tuple
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, at: int, stop: int) -> np.ndarray:
     """Hashes of the words at ``starts`` to ``stops``, with A-Z in lower case."""
-    values, (power, inverse) = _tables()[0][data[at:stop]], _powers(1 << (stop - at).bit_length())
+    values, (power, inverse) = _NUMBERS[data[at:stop]], _powers(stop - at)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * power[: stop - at], dtype=np.uint64)])
     return scrambled((sums[stops - at] - sums[starts - at]) * inverse[starts - at])
 

@@ -5,10 +5,10 @@ their signatures are candidates.  A pair's signatures are compared a batch at a
 and the pair is dropped once its similarity is all but surely too low; the shingle
 sets of the survivors are compared in full.
 
-A bucket of candidates never becomes all its pairs.  In each round a few nodes of it,
-from different components, are compared with the rest; linked nodes then share a
-component and need no comparison with each other.  Rounds end when every bucket holds
-one component, so no link between components is left out.
+A bucket of candidates never becomes rows of all its pairs.  First each node is compared
+with the most central one of its bucket, which joins nearly all copies.  In buckets that
+still hold several components, the nodes outside the largest one are compared with the
+rest in blocks of arrays, which return at most one link for each node.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.llm.components import connected
@@ -31,8 +31,9 @@ BANDS, ROWS = 24, 6
 # A pair is given up when its chance to be similar enough falls below this.
 MISS = 1e-6
 BATCH = 16
-# Nodes of a bucket that are compared with the rest: one at first, which joins most copies.
-FIRST_LEADERS, MORE_LEADERS = 1, 16
+# Nodes of one side of an array comparison, and shingles that it counts at a time.
+BLOCK = 256
+COLUMNS = 4096
 
 
 def shingle_hashes(texts: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +62,11 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _set_key(own: np.ndarray) -> np.uint64:
+    """Hash of a set of distinct shingle hashes."""
+    return scrambled((own * (own | np.uint64(1))).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(own)))[0]
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, set hash, signature and band keys of every text."""
     factors, combine = odd_numbers(BANDS * ROWS, 3), odd_numbers(ROWS, 4)
@@ -70,7 +76,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, keys = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
         for i in full:
             own = np.unique(grams[bounds[i] : bounds[i + 1]])
-            sizes[i], keys[i] = len(own), (own * (own | np.uint64(1))).sum(dtype=np.uint64)
+            sizes[i], keys[i] = len(own), _set_key(own)
         least = np.zeros((batch.num_rows, BANDS * ROWS), np.uint32)
         if len(full):
             for i, factor in enumerate(factors):
@@ -79,19 +85,24 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         has = np.diff(bounds) > 0
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("doc_id"), pa.array(sizes), pa.array(scrambled(keys + sizes.astype(np.uint64)).view(np.int64), mask=~has),
+                batch.column("doc_id"), batch.column("text_key"), pa.array(sizes), pa.array(keys.view(np.int64), mask=~has),
                 _lists(bands[has].reshape(-1), np.concatenate([[0], np.cumsum(has * BANDS)])), pa.array([row.tobytes() for row in least], pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "node", "bands", "signature"],
+            names=["doc_id", "text_key", "n_shingles", "node", "bands", "signature"],
         )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct shingle hashes of every node."""
+    """Distinct shingle hashes of every node, from rows that have its document id."""
     for batch in small_batches(batches):
         grams, bounds = shingle_hashes(batch.column("text"))
         own = [np.unique(grams[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), _lists(np.concatenate(own), np.cumsum([0, *map(len, own)]))], names=["node", "shingles"])
+        # Ids can repeat with other texts.
+        right = [i for i, node in enumerate(batch.column("node").to_pylist()) if len(own[i]) and _set_key(own[i]).view(np.int64) == node]
+        own = [own[i] for i in right]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node").take(pa.array(right, pa.int64())), _lists(np.concatenate([*own, np.zeros(0, np.uint64)]), np.cumsum([0, *map(len, own)]))], names=["node", "shingles"]
+        )
 
 
 def least_matches(similar: float, miss: float, batch: int, total: int) -> list[int]:
@@ -138,13 +149,98 @@ def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return both.withColumn("common", common).filter(100 * F.col("common") >= round(100 * SIMILAR) * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b")
 
 
-def _candidates(buckets: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare in this round, and the bucket places that they settle."""
-    one_each = buckets.groupBy("bucket", "component").agg(F.min("node").alias("leader"))
-    chosen = one_each.withColumn("turn", F.row_number().over(Window.partitionBy("bucket").orderBy("component"))).filter(F.col("turn") <= leaders)
-    chosen = chosen.select("bucket", "leader", F.col("component").alias("led"))
-    pairs = buckets.join(chosen, "bucket").filter(F.col("component") != F.col("led"))
-    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), chosen
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Runs of rows with equal ``key``, across batches."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cuts = np.flatnonzero(np.diff(keys)) + 1
+        if waiting and len(keys) and waiting[-1].column(key)[0].as_py() != keys[0]:
+            cuts = np.concatenate([[0], cuts])
+        at = 0
+        for cut in cuts:
+            yield pa.Table.from_batches([*waiting, batch.slice(at, cut - at)])
+            waiting, at = [], cut
+        if at < batch.num_rows:
+            waiting.append(batch.slice(at))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def common_shingles(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    count = len(bounds) - 1
+    owner = np.repeat(np.arange(count), np.diff(bounds))
+    _, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column, common = owner[order], column[order], np.zeros((count, count), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((count, COLUMNS), np.float32)
+        has[owner[part], column[part] - start] = 1
+        common += has @ has.T
+    return common
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join the components within each block of candidates."""
+    limits, found = least_matches(SIMILAR, MISS, BATCH, BANDS * ROWS), []
+    for group in _groups(batches, "block"):
+        rows = group.combine_chunks()
+        nodes, parts = rows["node"].to_numpy(), rows["component"].to_numpy()
+        signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint32).reshape(len(nodes), -1)
+        left, right = np.nonzero(np.triu(parts[:, None] != parts, 1))
+        equal = np.zeros(len(left), np.int16)
+        for i, limit in enumerate(limits):
+            equal += (signs[left, i * BATCH : (i + 1) * BATCH] == signs[right, i * BATCH : (i + 1) * BATCH]).sum(axis=1, dtype=np.int16)
+            stay = equal >= limit
+            left, right, equal = left[stay], right[stay], equal[stay]
+        if not len(left):
+            continue
+        sets = rows["shingles"].combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        common = common_shingles(sets.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))[left, right].astype(np.int64)
+        linked = 100 * common >= round(100 * SIMILAR) * (sizes[left] + sizes[right] - common)
+        root = {part: part for part in parts.tolist()}
+        for a, b in zip(left[linked].tolist(), right[linked].tolist(), strict=True):
+            x, y = parts[a].item(), parts[b].item()
+            while root[x] != x:
+                x = root[x]
+            while root[y] != y:
+                y = root[y]
+            if x != y:
+                root[max(x, y)] = min(x, y)
+                found.append((nodes[a], nodes[b]))
+    links = np.array(found, np.int64).reshape(-1, 2)
+    yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+
+def _central_pairs(buckets: DataFrame) -> DataFrame:
+    """Every node with the node of its bucket that shares the most buckets."""
+    reach = buckets.groupBy("node").agg(F.count("*").alias("reach"))
+    central = buckets.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("leader"))
+    pairs = buckets.join(central, "bucket").filter("node != leader")
+    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+
+
+def _blocks(buckets: DataFrame) -> DataFrame:
+    """Places of nodes in the blocks to compare: ``block``, ``node``, ``component``.
+
+    ``buckets`` has ``bucket``, ``node`` and ``component``.  Nodes outside the largest
+    component of their bucket fill its first blocks and meet every block; nodes
+    inside it meet only those.
+    """
+    parts = buckets.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).filter(F.col("n") > F.col("main.n"))
+    few = F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int")
+    counted = sizes.select("bucket", F.col("main.component").alias("main"), few.alias("few"), F.ceil(F.col("main.n") / BLOCK).cast("int").alias("many"))
+    placed = buckets.join(counted, "bucket").withColumn("outside", F.col("component") != F.col("main"))
+    at = F.when(F.col("outside"), F.pmod(F.xxhash64("node"), F.col("few"))).otherwise(F.col("few") + F.pmod(F.xxhash64("node"), F.col("many")))
+    met = F.sequence(F.lit(0), F.when(F.col("outside"), F.col("few") + F.col("many")).otherwise(F.col("few")) - 1)
+    both = placed.withColumn("at", at).withColumn("met", F.explode(met))
+    return both.select(F.xxhash64("bucket", F.least("at", "met"), F.greatest("at", "met")).alias("block"), "node", "component")
 
 
 def near_duplicate_nodes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -152,38 +248,28 @@ def near_duplicate_nodes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``docs`` has ``doc_id`` and ``text``.
     """
-    signed = cut_lineage(docs.select("doc_id", "text").mapInArrow(_signed, "doc_id long, n_shingles long, node long, bands array<long>, signature binary"))
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    signed = cut_lineage(keyed.mapInArrow(_signed, "doc_id long, text_key long, n_shingles long, node long, bands array<long>, signature binary"))
     nodes = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("one"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     places = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    buckets = cut_lineage(places.join(shared, "bucket").withColumn("component", F.col("node")))
+    # Bands that gather the same nodes are compared once.
+    gathered = places.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("node"), 20)).alias("who")).filter("n > 1")
+    buckets = cut_lineage(places.join(gathered.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket"))
 
     wanted = cut_lineage(nodes.select("node", "one", "signature").join(buckets.select("node").distinct(), "node"))
-    texts = signed.select("doc_id", "node").join(wanted.select("node", "one"), "node").filter(F.col("doc_id").eqNullSafe(F.col("one")))
-    own = docs.select("doc_id", "text").join(texts.select(F.col("doc_id").alias("_id"), "node").distinct(), F.col("doc_id").eqNullSafe(F.col("_id")))
-    sets = cut_lineage(own.select("node", "text").mapInArrow(_sets, "node long, shingles array<long>"))
-
-    links, leaders = None, FIRST_LEADERS
-    while True:
-        mixed = buckets.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
-        buckets = cut_lineage(buckets.join(mixed, "bucket"))
-        if buckets.isEmpty():
-            break
-        pairs, settled = _candidates(buckets, leaders)
-        found = _links(pairs, wanted, sets)
-        links = cut_lineage(found if links is None else links.union(found))
-        components = connected(links, "a", "b")
-        rest = buckets.join(settled.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti").drop("component")
-        buckets = rest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        leaders = MORE_LEADERS
-    rows = signed.select("doc_id", "n_shingles", "node")
-    if links is None:
-        return rows, rows.select("node", F.col("node").alias("component")).limit(0)
-    return rows, components
+    own = docs.select("doc_id", "text").join(wanted.select("node", F.col("one").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")))
+    sets = cut_lineage(own.select("node", "text").mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]))
+
+    links = cut_lineage(_links(_central_pairs(buckets), wanted, sets))
+    joined = buckets.join(connected(links, "a", "b"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    content = _blocks(cut_lineage(joined)).join(wanted.select("node", "signature"), "node").join(sets, "node")
+    ordered = content.select("block", "node", "component", "signature", "shingles").repartition("block").sortWithinPartitions("block")
+    more = ordered.mapInArrow(_block_links, "a long, b long")
+    return signed.select("doc_id", "text_key", "n_shingles", "node"), connected(links.union(more), "a", "b")
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``node``, ``group`` and ``component_id``.
+    """For every row: ``doc_id``, ``text_key``, ``n_shingles``, ``node``, ``group`` and ``component_id``.
 
     ``component_id`` is the smallest document id that links reach.  Texts without
     words have no group and are linked with nothing; null ids belong to the group of
@@ -192,7 +278,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     rows, components = near_duplicate_nodes(docs)
     grouped = rows.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
     first = grouped.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("first_id"))
-    return grouped.join(first, "group", "left").select("doc_id", "n_shingles", "node", "group", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"))
+    return grouped.join(first, "group", "left").select("doc_id", "text_key", "n_shingles", "node", "group", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -202,12 +288,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Texts without words are no duplicates and all stay.
     """
     groups = group_documents(docs)
-    kept = groups.filter(F.col("group").isNotNull() & F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"), "node", "group")
-    rows = packed(docs).withColumn("doc_id", F.col("row")["doc_id"])
-    wordless = ~F.coalesce(F.col("row")["text"], F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    one_each = kept.groupBy("group").agg(F.min("_id").alias("_id")).select("_id", "group")
-    with_words = rows.filter(~wordless).join(one_each, F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["group"])
-    return unpacked(with_words.select("row").union(rows.filter(wordless).select("row")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))
+    one_each = groups.filter("group is not null").groupBy("group").agg(first.alias("first")).select("group", F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
+    text = F.col("row")["text"]
+    rows = packed(docs).withColumn("wordless", ~F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    same = F.col("row")["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key"))
+    with_words = rows.filter("not wordless").join(one_each, same).dropDuplicates(["group"])
+    return unpacked(with_words.select("row").union(rows.filter("wordless").select("row")))
 
 
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:

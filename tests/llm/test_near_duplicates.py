@@ -32,7 +32,7 @@ def brute(rows):
     for i, row in enumerate(rows):
         if row[0] is not None:
             least[find(i)] = min(least.get(find(i), row[0]), row[0])
-    return [(row[0], len(sets[i]), least.get(find(i))) for i, row in enumerate(rows)]
+    return [(row[0], len(sets[i]), least.get(find(i))) for i, row in enumerate(rows)], len({find(i) for i in range(len(rows))})
 
 
 def made(seed):
@@ -52,19 +52,18 @@ def made(seed):
     texts += [None, "", " \n", "one", "ONE", "a b", "a b", "É x", "é x", "the same line\n" * 30, "the same line " * 31, " ".join(word() for _ in range(30_000))]
     rng.shuffle(texts)
     rows = [(i, text, None, 1) for i, text in enumerate(texts)]
-    return rows + [rows[0], (None, rows[1][1], None, None)]
+    return rows + [rows[0], (rows[5][0], rows[6][1], None, 2), (None, rows[1][1], None, None)]
 
 
 def test_groups_equal_brute_force(spark):
     rows = made(4)
     docs = spark.createDataFrame(rows, SCHEMA)
-    expected = brute(rows)
+    expected, groups = brute(rows)
     got = near_duplicates.group_documents(docs).collect()
     assert sorted(map(str, ((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got))) == sorted(map(str, expected))
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    full = {component for _, size, component in expected if size}
-    assert kept.count() == len(full) + sum(not size for _, size, _ in expected)
+    assert kept.count() == groups
 
 
 def test_no_duplicates_and_empty_table(spark):
