@@ -12,27 +12,27 @@ from tests.oracle import assert_matches
 
 SCHEMA = "customer_id bigint, customer_name string, phone string"
 # Made-up master and snapshot rows.
-MASTER = [(101, "Alice", "111-111"), (102, "Bob", "222-222"), (103, "Charlie", "333-333"), (104, "David", "444-444")]
-SNAPSHOT = [(101, "Alice M", "111-999"), (103, "Charlie", "333-333"), (105, "Eva", "555-555")]
+MASTER = [(7, "Nord Bakery", "040-1"), (12, "Hill Tools", "040-2"), (15, "Quay Fish", "040-3")]
+SNAPSHOT = [(7, "Nord Bakery", "040-1"), (15, "Quay Fish & Eel", "040-3"), (21, "Moss Books", None), (30, "Peak Bikes", "040-8")]
 
 
 def test_merge_fixture(spark):
     m, s = spark.createDataFrame(MASTER, SCHEMA), spark.createDataFrame(SNAPSHOT, SCHEMA)
-    assert sorted(r.customer_id for r in upsert(m, s, ["customer_id"]).collect()) == [101, 102, 103, 104, 105]
+    assert sorted(r.customer_id for r in upsert(m, s, ["customer_id"]).collect()) == [7, 12, 15, 21, 30]
     assert sorted(tuple(r) for r in delete_missing(m, s, ["customer_id"]).collect()) == [MASTER[0], MASTER[2]]
     new, actions = sync_snapshot(m, s, ["customer_id"])
-    assert sorted(map(tuple, new.collect())) == sorted(SNAPSHOT)
+    assert sorted(map(tuple, new.collect())) == SNAPSHOT
     assert dict(map(tuple, actions.collect())) == {
-        101: "update", 102: "delete", 103: "unchanged", 104: "delete", 105: "insert"
+        7: "unchanged", 12: "delete", 15: "update", 21: "insert", 30: "insert"
     }
 
 
 def test_null_overwrites_and_bad_keys_fail(spark):
     m = spark.createDataFrame(MASTER, SCHEMA)
-    s = spark.createDataFrame([(101, "Alice", None)], SCHEMA)
-    assert upsert(m, s, ["customer_id"]).filter("customer_id = 101").first().phone is None
-    assert dict(map(tuple, change_actions(m, s, ["customer_id"]).collect()))[101] == "update"
-    for bad in ([(101, "a", "1"), (101, "b", "2")], [(None, "a", "1")]):
+    s = spark.createDataFrame([(7, "Nord Bakery", None)], SCHEMA)
+    assert upsert(m, s, ["customer_id"]).filter("customer_id = 7").first().phone is None
+    assert dict(map(tuple, change_actions(m, s, ["customer_id"]).collect()))[7] == "update"
+    for bad in ([(7, "a", "1"), (7, "b", "2")], [(None, "a", "1")]):
         with pytest.raises(ValueError):
             check_keys(spark.createDataFrame(bad, SCHEMA), ["customer_id"])
     empty = spark.createDataFrame([], SCHEMA)

@@ -73,30 +73,30 @@ def test_allocation_equals_sequential_rule(spark, reqs, stock, batch):
 
 
 def _shop(spark):
-    # A made-up catalogue of five items and two typed-in orders.
-    items = [("I1", "Item one", 120, 10), ("I2", "Item two", 40, 20), ("I3", "Item three", 60, 15),
-             ("I4", "Item four", 400, 5), ("I5", "Item five", 90, 12)]
+    # Items and orders made up for the test.
+    items = [("K7", "Kettle", 35, 8), ("L2", "Lamp", 22, 6), ("M4", "Mug", 7, 40), ("S9", "Shelf", 150, 3)]
     products = spark.createDataFrame(
         [(c, n, "L", "1:1", "V", "d", s, Decimal(p), Decimal(p)) for c, n, p, s in items], PRODUCTS
     )
-    when = dt.datetime(2025, 11, 29, 14, 35, 56)
+    when = dt.datetime(2024, 3, 8, 9, 5, 7)
     headers = spark.createDataFrame(
         [
-            (1, " Asha ", "98765", " Street 1 ", "10", None, when),
-            (2, "Ravi", "abcde", "Road 2", " 20 ", False, when + dt.timedelta(minutes=3, seconds=29)),
+            (1, " Ines Roth ", "555 01", " Mill Lane 4 ", "12.5", None, when),
+            (2, "Ove", "none", "Pier 9", " 16 ", False, when + dt.timedelta(hours=1, minutes=2, seconds=3)),
             (3, "Far", "1", "x", "31", True, when),
             (4, "Gone", "1", "x", "31", False, when),
             (5, "   ", "1", "x", "5", None, when),
             (6, "Bad", "1", "x", "NaN", None, when),
+            (7, "Line end", "1", "x", "3\n", None, when),
         ],
         HEADERS,
     )
     requests = spark.createDataFrame(
         [
-            (1, 1, "I1", "1", when), (2, 1, "I2", " 1", when), (2, 2, "I3", "1 ", when),
-            (3, 1, "I4", "2", when), (4, 1, "I5", "1", when), (5, 1, "I1", "1", when),
-            (1, 2, "i1", "1", when), (1, 3, "", "1", when), (1, 4, "I2", "two", when),
-            (1, 5, "I2", "0", when), (1, 6, "I2", "", when), (1, 7, "I2", "99999999999", when),
+            (1, 1, "K7", "2", when), (1, 8, " M4", " 3", when), (2, 1, "L2", "1 ", when),
+            (3, 1, "S9", "1", when), (4, 1, "M4", "1", when), (5, 1, "K7", "1", when),
+            (1, 2, "k7", "1", when), (1, 3, "", "1", when), (1, 4, "L2", "two", when),
+            (1, 5, "L2", "0", when), (1, 6, "L2", "", when), (1, 7, "L2", "99999999999", when), (1, 9, "L2", "7\n", when),
         ],
         REQUESTS,
     )
@@ -109,27 +109,27 @@ def test_bills_and_receipts(spark):
     reasons = {(r.order_id, r.seq): r.reason for r in checked_r.collect()}
     assert reasons[(1, 2)] == "unknown_item" and reasons[(1, 3)] == "blank_item"
     assert reasons[(1, 4)] == "bad_qty" and reasons[(1, 5)] == "qty_below_1"
-    assert reasons[(1, 6)] == "blank_qty" and reasons[(1, 7)] == "bad_qty" and reasons[(2, 1)] is None
+    assert reasons[(1, 6)] == "blank_qty" and reasons[(1, 7)] == reasons[(1, 9)] == "bad_qty" and reasons[(2, 1)] is None
     checked_h = billing.validate_headers(headers)
     hr = {r.order_id: r.reason for r in checked_h.collect()}
-    assert hr[5] == "blank_name" and hr[6] == "bad_distance" and hr[2] is None
+    assert hr[5] == "blank_name" and hr[6] == hr[7] == "bad_distance" and hr[2] is None
     alloc = billing.allocation(checked_r, checked_h, products)
     lines = billing.cart_lines_of(alloc, products)
     bills = {r.order_id: r for r in billing.bills_of(lines, checked_h, checked_r).collect()}
-    assert bills[1].total_payable == Decimal("170.00") and bills[1].delivery_charge == 50
-    assert bills[2].total_payable == Decimal("200.00") and bills[2].delivery_charge == 100
+    assert bills[1].total_payable == Decimal("141.00") and bills[1].delivery_charge == 50
+    assert bills[2].total_payable == Decimal("122.00") and bills[2].delivery_charge == 100
     assert bills[3].outcome == "pickup" and bills[3].delivery_charge == 0
     assert bills[4].outcome == "cancelled" and bills[4].total_payable is None
     assert 5 not in bills and 6 not in bills
     receipts = {r.order_id: r for r in billing.receipts_of(billing.bills_of(lines, checked_h, checked_r), lines, checked_h).collect()}
-    assert receipts[1].receipt_name == "receipt_20251129_143556.txt"
+    assert receipts[1].receipt_name == "receipt_20240308_090507.txt"
     assert receipts[1].receipt == (
-        "Final Bill\nCustomer: Asha\nPhone: 98765\nAddress: Street 1\nDate: 2025-11-29 14:35:56\n\nItems:\n"
-        "Item one x1 @ Rs 120.00 = Rs 120.00\nItems total: Rs 120.00\nDelivery charge: Rs 50\n"
-        "TOTAL PAYABLE: Rs 170.00\n"
+        "Final Bill\nCustomer: Ines Roth\nPhone: 555 01\nAddress: Mill Lane 4\nDate: 2024-03-08 09:05:07\n\nItems:\n"
+        "Kettle x2 @ Rs 35.00 = Rs 70.00\nMug x3 @ Rs 7.00 = Rs 21.00\nItems total: Rs 91.00\nDelivery charge: Rs 50\n"
+        "TOTAL PAYABLE: Rs 141.00\n"
     )
-    assert receipts[2].receipt_name == "receipt_20251129_143925.txt"
-    assert "Item two x1 @ Rs 40.00 = Rs 40.00\nItem three x1 @ Rs 60.00 = Rs 60.00\n" in receipts[2].receipt
+    assert receipts[2].receipt_name == "receipt_20240308_100710.txt"
+    assert "Lamp x1 @ Rs 22.00 = Rs 22.00\n" in receipts[2].receipt
     assert 4 not in receipts
 
 
