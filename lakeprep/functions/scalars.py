@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 
-_DIGITS = r"^[0-9]+$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DMY = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+# ``\z`` is the very end of a text; ``$`` would also match before a last newline.
+_DIGITS = r"^[0-9]+\z"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DMY = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:

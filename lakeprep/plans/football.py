@@ -283,10 +283,9 @@ def publish_silver(
 ) -> DataFrame:
     """Read bronze Parquet, build the silver tables and publish them.
 
-    Creates ``database`` at ``location`` if absent and replaces its tables
-    ``league``, ``player``, ``player_attributes`` and ``match`` (the country
-    table is not published), plus ``team`` and ``team_attributes`` when those
-    bronze tables exist.  Rows still missing measures after the fill are
+    Creates ``database`` at ``location`` if absent and replaces its six tables
+    (the country table is not published).  A missing bronze table fails the job
+    before anything is published.  Rows still missing measures after the fill are
     published as ``player_attribute_gaps``.  Returns (table_name, row_count).
     """
     spark = prepare(spark)
@@ -299,16 +298,12 @@ def publish_silver(
     raw_attributes = bronze("player_attributes")
     silver = {
         "league": silver_league_table(bronze("league"), bronze("country")),
+        "team": silver_team_table(bronze("team")),
+        "team_attributes": silver_team_attributes_table(bronze("team_attributes")),
         "player": silver_player_table(bronze("player")),
         "player_attributes": silver_player_attributes_table(raw_attributes),
         "match": silver_match_table(bronze("match")),
     }
-    for optional, build in (("team", silver_team_table), ("team_attributes", silver_team_attributes_table)):
-        try:
-            silver[optional] = build(bronze(optional))
-        except Exception as missing:  # the bronze table is not there
-            if "PATH_NOT_FOUND" not in str(missing):
-                raise
     for name, df in silver.items():
         publish(df, location, name, table=f"{database}.{name}")
     gaps = rows_missing_measures(spark.table(f"{database}.player_attributes"), measure_columns(raw_attributes))
@@ -328,6 +323,16 @@ def publish_silver(
 # ---------------------------------------------------------------- jobs over a table folder
 
 
+def silver_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver teams from the team source table."""
+    return silver_team_table(load(prepare(spark), base_dir, "teams"))
+
+
+def silver_team_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver playing styles of teams."""
+    return silver_team_attributes_table(load(prepare(spark), base_dir, "team_attributes"))
+
+
 def silver_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver players from the player source table."""
     return silver_player_table(load(prepare(spark), base_dir, "players"))

@@ -120,10 +120,16 @@ def counts_frame(spark: SparkSession, seen: Observation, kept: Observation) -> D
     return spark.createDataFrame([row], "raw_rows bigint, valid_rows bigint, clean_rows bigint")
 
 
+def exact_sum(amount: Column) -> Column:
+    """Sum without rounding errors; amounts too large for the exact type are added as they are."""
+    exact = amount.try_cast(EXACT_MONEY)
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(F.when(exact.isNull(), amount)), F.lit(0.0))
+
+
 def monthly_summary(clean: DataFrame) -> DataFrame:
     """Revenue total, average order value and order count per year and month."""
     agg = clean.groupBy("order_year", "order_month").agg(
-        F.sum(F.col("sum").cast(EXACT_MONEY)).cast("double").alias("total_revenue"),
+        exact_sum(F.col("sum")).alias("total_revenue"),
         F.count(F.lit(1)).alias("total_orders"),
     )
     return agg.select(
@@ -178,7 +184,7 @@ def customer_summary(clean: DataFrame) -> DataFrame:
     """Per customer (NULL ids form one group): orders, revenue, first and last date."""
     return clean.groupBy("order_customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("sum").cast(EXACT_MONEY)).cast("double").alias("revenue"),
+        exact_sum(F.col("sum")).alias("revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -198,7 +204,7 @@ def status_mix(clean: DataFrame) -> DataFrame:
     """Clean orders and revenue per year, month and status."""
     return clean.groupBy("order_year", "order_month", "order_status").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("sum").cast(EXACT_MONEY)).cast("double").alias("revenue"),
+        exact_sum(F.col("sum")).alias("revenue"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions import full_name, line_amount
 from lakeprep.operators.constraints import column_violations, duplicate_keys, orphan_rows
-from lakeprep.operators.hierarchy import ancestor_pairs, walk_to_root
+from lakeprep.operators.hierarchy import subtree_sums, walk_to_root
 from lakeprep.operators.relational import top_k, unmatched
 from lakeprep.session import load, prepare, shared_dir
 from lakeprep.sources.catalog import ensure_database, publish
@@ -241,14 +241,28 @@ def team_revenue(details, orders, accounts, employees) -> DataFrame:
     own = staff.join(per_rep, "employeeNumber", "left").select(
         "employeeNumber", F.coalesce("revenue", F.lit(0)).cast(WIDE_REVENUE).alias("own_revenue")
     )
-    pairs = ancestor_pairs(employees, "employeeNumber", "reportsTo")
-    credited = pairs.join(own.withColumnRenamed("employeeNumber", "node"), "node")
-    team = credited.groupBy(F.col("anc").alias("employeeNumber")).agg(
-        F.sum("own_revenue").cast(WIDE_REVENUE).alias("team_revenue")
+    totals = subtree_sums(employees, "employeeNumber", "reportsTo", own, "own_revenue")
+    return own.join(totals, "employeeNumber").select("employeeNumber", "own_revenue", F.col("total").cast(WIDE_REVENUE).alias("team_revenue"))
+
+
+def payment_balances(payments: DataFrame, details: DataFrame, orders: DataFrame) -> DataFrame:
+    """Payments, order-line revenue and what is still owed, per customer with either."""
+    paid = payments.groupBy("customerNumber").agg(F.count("*").alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("paid"))
+    ordered = revenue_per_customer(details, orders).select("customerNumber", F.col("revenue").cast("decimal(31,2)").alias("ordered"))
+    none = F.lit(0)
+    both = paid.join(ordered, "customerNumber", "full").select(
+        "customerNumber", F.coalesce("payments", none).alias("payments"), F.coalesce("paid", none.cast("decimal(20,2)")).alias("paid"),
+        F.coalesce("ordered", none.cast("decimal(31,2)")).alias("ordered"),
     )
-    return own.join(team, "employeeNumber", "left").select(
-        "employeeNumber", "own_revenue", F.coalesce("team_revenue", "own_revenue").alias("team_revenue")
+    return both.withColumn("balance", (F.col("ordered") - F.col("paid")).cast("decimal(32,2)"))
+
+
+def office_customers(offices: DataFrame, employees: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every office with its reps and the customers they serve; once without any."""
+    served = accounts.join(employees, accounts["salesRepEmployeeNumber"] == employees["employeeNumber"]).select(
+        "officeCode", "employeeNumber", full_name("firstName", "lastName").alias("rep_name"), "customerNumber", "customerName"
     )
+    return offices.join(served, "officeCode", "left").select(*offices.columns, *served.columns[1:])
 
 
 def open_order_exposure(details: DataFrame, orders: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -392,6 +406,16 @@ def rep_team_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return team_revenue(*_t(spark, base_dir, "order_details", "purchase_orders", "accounts", "employees"))
 
 
+def payments_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments received against order-line revenue per customer."""
+    return payment_balances(*_t(spark, base_dir, "payments", "order_details", "purchase_orders"))
+
+
+def offices_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offices with their reps and customers."""
+    return office_customers(*_t(spark, base_dir, "offices", "employees", "accounts"))
+
+
 def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULL or repeated declared-key values in the keyed tables."""
     names = list(DECLARED_KEYS)
@@ -632,3 +656,20 @@ LOOKUP_ACCOUNT_SQL = "SELECT * FROM accounts WHERE customerNumber = 1"
 LOAD_SALES_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in LOAD_ORDER
 )
+
+PAYMENTS_BY_CUSTOMER_SQL = """
+WITH p AS (SELECT customerNumber, COUNT(*) AS payments, SUM(amount) AS paid FROM payments GROUP BY ALL),
+o AS (SELECT customerNumber, SUM(quantityOrdered * priceEach) AS ordered
+      FROM order_details JOIN purchase_orders USING (orderNumber) GROUP BY ALL)
+SELECT customerNumber, COALESCE(payments, 0) AS payments, COALESCE(paid, 0) AS paid, COALESCE(ordered, 0) AS ordered,
+       COALESCE(ordered, 0) - COALESCE(paid, 0) AS balance
+FROM p FULL JOIN o USING (customerNumber)
+"""
+
+OFFICES_DIRECTORY_SQL = """
+SELECT o.*, s.employeeNumber, s.rep_name, s.customerNumber, s.customerName
+FROM offices o LEFT JOIN (
+  SELECT e.officeCode, e.employeeNumber, e.firstName || ' ' || e.lastName AS rep_name, a.customerNumber, a.customerName
+  FROM employees e JOIN accounts a ON a.salesRepEmployeeNumber = e.employeeNumber
+) s USING (officeCode)
+"""

@@ -97,10 +97,14 @@ def run_clean_orders(
 
 
 def monthly_deltas(changes: DataFrame) -> DataFrame:
-    """Signed revenue and order-count changes per month (exact decimals)."""
+    """Signed revenue and order-count changes per month.
+
+    Amounts are exact decimals; those too large for that are summed apart."""
+    exact = F.col("sum").try_cast(EXACT_MONEY)
     dated = with_year_month(changes, "order_date", "order")
     return dated.groupBy("order_year", "order_month").agg(
-        F.sum(F.col("sign") * F.col("sum").cast(EXACT_MONEY)).alias("revenue_delta"),
+        F.coalesce(F.sum(F.col("sign") * exact), F.lit(0)).cast("decimal(38,8)").alias("revenue_delta"),
+        F.coalesce(F.sum(F.when(exact.isNull(), F.col("sign") * F.col("sum"))), F.lit(0.0)).alias("large_delta"),
         F.sum("sign").cast("bigint").alias("orders_delta"),
     )
 
@@ -147,13 +151,13 @@ def start_monthly_revenue(
     return writer.start()
 
 
-DELTA_LOG_SCHEMA = schema_of("order_year int, order_month int, revenue_delta decimal(38,8), orders_delta bigint")
+DELTA_LOG_SCHEMA = schema_of("order_year int, order_month int, revenue_delta decimal(38,8), large_delta double, orders_delta bigint")
 
 
 def summary_of(deltas: DataFrame) -> DataFrame:
     """Monthly summary from signed monthly changes."""
     totals = deltas.groupBy("order_year", "order_month").agg(
-        F.sum("revenue_delta").cast("double").alias("total_revenue"),
+        (F.sum("revenue_delta").cast("double") + F.sum("large_delta")).alias("total_revenue"),
         F.sum("orders_delta").cast("bigint").alias("total_orders"),
     )
     return totals.filter(F.col("total_orders") > 0).select(

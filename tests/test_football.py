@@ -87,10 +87,10 @@ def test_collapse_runs_equals_brute_force(spark, rows):
 
 
 def test_runs_and_first_occurrences(spark):
-    seq = [1, 2, 2, 3, 3, 3, 4]
+    seq = [5, 5, 8, 6, 6, 6, 6, 9]
     df = spark.createDataFrame([(1, p, p, v) for p, v in enumerate(seq)], FILL_SCHEMA)
-    assert [r.v for r in collapse_runs(df, ["k"], ["d", "i"], "v").orderBy("d").collect()] == [1, 2, 3, 4]
-    assert [r.v for r in first_occurrences(df, ["k"], ["d", "i"], "v").orderBy("d").collect()] == [1, 2, 3, 4]
+    assert [r.v for r in collapse_runs(df, ["k"], ["d", "i"], "v").orderBy("d").collect()] == [5, 8, 6, 9]
+    assert [r.v for r in first_occurrences(df, ["k"], ["d", "i"], "v").orderBy("d").collect()] == [5, 8, 6, 9]
     df = spark.createDataFrame([(1, p, p, v) for p, v in enumerate([1, 2, 1])], FILL_SCHEMA)
     assert [r.v for r in collapse_runs(df, ["k"], ["d", "i"], "v").orderBy("d").collect()] == [1, 2, 1]
     assert [r.v for r in first_occurrences(df, ["k"], ["d", "i"], "v").orderBy("d").collect()] == [1, 2]
@@ -142,12 +142,12 @@ def test_matches_reference_sql(spark, tables, name, sql):
 
 def test_publish_silver_from_bronze_folders(spark, tables, scratch):
     bronze = f"{scratch}/bronze"
-    for name, src in (("player", "players"), ("player_attributes", "player_attributes"), ("match", "matches")):
+    for name, src in (("player", "players"), ("player_attributes", "player_attributes"), ("match", "matches"), ("team", "teams"), ("team_attributes", "team_attributes")):
         spark.read.parquet(f"{tables}/{src}.parquet").write.parquet(f"{bronze}/{name}")
     spark.createDataFrame([(1, 10, "L")], "id bigint, country_id bigint, name string").write.parquet(f"{bronze}/league")
     spark.createDataFrame([(10, "C"), (20, "D")], "id bigint, name string").write.parquet(f"{bronze}/country")
     out = dict(map(tuple, football.publish_silver(spark, bronze, "silver_test", f"{scratch}/silver.db").collect()))
-    assert out["league"] == 2 and set(out) == {"league", "player", "player_attributes", "match"}
+    assert out["league"] == 2 and set(out) == {"league", "team", "team_attributes", "player", "player_attributes", "match"}
     filled = spark.table("silver_test.player_attributes")
     assert_matches(filled, football.SILVER_PLAYER_ATTRIBUTES_SQL, tables)
     assert spark.table("silver_test.player_attribute_gaps").count() == filled.filter(

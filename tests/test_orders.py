@@ -198,3 +198,19 @@ def test_observed_counts_equal_direct_counts(spark, raw):
     clean, seen, kept = orders.observed_cleaning(raw)
     clean.write.format("noop").mode("overwrite").save()
     assert tuple(orders.counts_frame(spark, seen, kept).first()) == tuple(orders.cleaning_counts(raw).first())
+
+
+def test_totals_keep_amounts_of_any_size(spark):
+    rows = [("1", "05-01-2024", "7", "CLOSED", "1" + "0" * 23), ("2", "05-01-2024", "7", "CLOSED", "2.50"), ("3", "06-02-2024", "8", "CLOSED", "9" * 400), ("4", "06-02-2024", "8", "CLOSED", "5")]
+    clean = orders.clean_orders(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in orders.RAW_COLUMNS)))
+    for report in (orders.monthly_summary(clean).orderBy("order_month"), orders.customer_summary(clean).orderBy("order_customer_id"), orders.status_mix(clean).orderBy("order_month")):
+        column = "total_revenue" if "total_revenue" in report.columns else "revenue"
+        assert [r[column] for r in report.collect()] == [1e23, float("inf")]
+
+
+def test_texts_that_end_in_a_new_line_are_not_numbers_or_dates(spark):
+    from lakeprep.functions import scalars
+
+    texts = spark.createDataFrame([("12\n", "3.5\n", "2024-01-05\n"), ("12", "3.5", "2024-01-05 25:99"), ("12", "3.5", "2024-01-05 23:59")], "a string, b string, c string")
+    got = texts.select(scalars.digits_to_long("a"), scalars.parse_decimal_text("b"), scalars.parse_iso_date("c").cast("string")).collect()
+    assert list(map(tuple, got)) == [(None, None, None), (12, 3.5, None), (12, 3.5, "2024-01-05")]

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeprep.operators.constraints import column_violations, duplicate_keys, orphan_rows
-from lakeprep.operators.hierarchy import ancestor_pairs, walk_to_root
+from lakeprep.operators.hierarchy import subtree_sums, walk_to_root
 from lakeprep.plans import sales
 from tests.oracle import assert_matches
 
 CASES = [
+    ("payments_by_customer", sales.PAYMENTS_BY_CUSTOMER_SQL),
+    ("offices_directory", sales.OFFICES_DIRECTORY_SQL),
     ("top_sales_reps", sales.TOP_SALES_REPS_SQL),
     ("product_line_revenue", sales.PRODUCT_LINE_REVENUE_SQL),
     ("unsold_products", sales.UNSOLD_PRODUCTS_SQL),
@@ -48,13 +51,14 @@ def test_walk_handles_chains_dangling_parents_and_loops(spark):
     assert got == {1: (0, 1), 2: (1, 1), 3: (2, 1), 4: (0, 4), 5: (None, None), 6: (None, None), 7: (None, None)}
 
 
-def test_ancestor_pairs_count_loop_members_once(spark):
-    staff = spark.createDataFrame([(1, None), (2, 1), (3, 2), (5, 6), (6, 5), (7, 5)], "id bigint, boss bigint")
-    pairs = {(r.node, r.anc) for r in ancestor_pairs(staff, "id", "boss").collect()}
-    assert {(3, 1), (3, 2), (3, 3), (2, 1)} <= pairs
-    assert {(7, 5), (7, 6), (7, 7), (5, 6), (6, 5)} <= pairs
-    assert len(pairs) == len(set(pairs))
-    assert (5, 7) not in pairs
+def test_subtree_sums(spark):
+    # A long chain, a missing parent, and a loop of 500 and 501 with 502 and 503 below it.
+    staff = [(i, i - 1 if i else None) for i in range(100)] + [(200, 999), (500, 501), (501, 500), (502, 500), (503, 502)]
+    nodes = spark.createDataFrame(staff, "id bigint, boss bigint")
+    own = nodes.select("id", (F.col("id") + 1).alias("amount"))
+    got = {r.id: r.total for r in subtree_sums(nodes, "id", "boss", own, "amount").collect()}
+    expected = {i: sum(range(i + 1, 101)) for i in range(100)}
+    assert got == expected | {200: 201, 500: 2010, 501: 2010, 502: 1007, 503: 504}
 
 
 def test_constraint_reports(spark):
