@@ -77,21 +77,24 @@ def _repeated_words(hashes: Column) -> Column:
     return bind(gram_hashes(hashes, REPEAT_WINDOW), count)
 
 
-def measure(text: Column) -> tuple[dict[str, Column], Column]:
-    """Two steps of expressions: the split text, and from it the struct of measures."""
+def measure(text: Column) -> Column:
+    """The struct of counts of a text, with every part of it split once."""
     value = F.coalesce(text, F.lit(""))
-    split = {"tokens": words(value), "lines": F.filter(F.split(value, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))}
-    tokens, lines = F.col("tokens"), F.col("lines")
-    counts = {
-        "n_words": F.size(tokens),
-        "word_chars": F.length(F.array_join(tokens, "")),
-        "n_symbols": F.length(F.regexp_replace(value, f"[^{SYMBOLS}]+", "")),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(F.transform(tokens, lambda word: F.xxhash64(word))),
-        "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(STOP_WORDS))),
-        "n_lines": F.size(lines),
-    }
-    return split, F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
+
+    def counts(tokens: Column, lines: Column) -> Column:
+        found = {
+            "n_words": F.size(tokens),
+            "word_chars": F.length(F.array_join(tokens, "")),
+            "n_symbols": F.length(F.regexp_replace(value, f"[^{SYMBOLS}]+", "")),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _repeated_words(F.transform(tokens, lambda word: F.xxhash64(word))),
+            "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(STOP_WORDS))),
+            "n_lines": F.size(lines),
+        }
+        return F.struct(*[count.cast("long").alias(name) for name, count in found.items()])
+
+    lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return bind(words(value), lambda tokens: bind(lines, lambda filled: counts(tokens, filled)))
 
 
 def ratios(counts: Column) -> dict[str, Column]:
@@ -124,25 +127,25 @@ def base_failed(counts: Column) -> Column:
     return (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
 
 
-def _judged(docs: DataFrame, rules: tuple[Rule, ...], text: str) -> DataFrame:
-    split, counts = measure(F.col("row")[text])
-    rows = packed(docs).withColumns(split).withColumn("quality", counts)
-    failed = rows.withColumns({"base_failed": base_failed(F.col("quality")), "broken_rules": broken_rules(F.col("quality"), rules)})
-    return failed.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
-
-
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """Add the counts ``quality``, ``base_failed``, ``broken_rules`` and the verdict ``kept``.
 
     Every row gets a verdict, repeated rows too; null, empty and very short texts
     are not kept.  Windows are compared by 64-bit hashes.
     """
-    return unpacked(_judged(docs, rules, text), "quality", "base_failed", "broken_rules", "kept")
+    q = F.col("quality")
+    rows = packed(docs).withColumn("quality", measure(F.col("row")[text]))
+    failed = rows.withColumns({"base_failed": base_failed(q), "broken_rules": broken_rules(q, rules)})
+    kept = failed.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
+    return unpacked(kept, "quality", "base_failed", "broken_rules", "kept")
 
 
 def filter_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their columns unchanged."""
-    return unpacked(_judged(docs, rules, text).filter("kept"))
+    # One bound expression: a filter on separate columns would measure each text anew
+    # for every limit.
+    keeps = bind(measure(F.col(text)), lambda q: ~base_failed(q) & (F.size(broken_rules(q, rules)) == 0))
+    return docs.filter(keeps)
 
 
 def rate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
