@@ -17,13 +17,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakeprep.operators.windows import fill_gaps
+from lakeprep.session import cut_lineage
 
 GRANTED, TOO_FEW, OUT_OF_STOCK = "granted", "too_few", "out_of_stock"
+# monotonically_increasing_id keeps the partition above these bits.
+_ROW_BITS = 33
 
 
 def _scan_in_order(ordered: DataFrame, item: str) -> DataFrame:
@@ -101,79 +103,71 @@ def allocate_stock(
     order: Sequence[str],
     key: Sequence[str],
     stock_col: str = "stock",
-    chunk: Column | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``status`` and ``stock_left`` (remaining after the request) to every
     request.  ``stock`` has one row per item with its starting ``stock_col``;
     requests for items without a stock row are dropped.  ``order`` is the
     arrival order and ``key`` identifies a request; quantities are at least 1.
 
-    The sequential work per item is bounded by the item's stock, not by its
-    number of requests:
+    Requests are dealt out once in ranges of item and arrival, so an item of any
+    demand spreads over many chunks.  Whatever spans chunks is carried by one sum
+    per item and chunk:
 
-    1. Each grant uses at least one unit, so only the first ``stock + 1``
-       requests of an item can belong to the run of grants that opens its
-       history.  A top-k with a literal bound (limited map-side before the
-       shuffle) and a running sum over those rows find that run and ``r``, the
-       stock left at the first refusal.
+    1. The running demand shows the first refusal of each item and ``r``, the
+       stock left at that moment.  All requests before it are granted.
     2. After it, only requests with ``qty <= r`` can be granted, and of those
        with quantity ``v`` only the first ``r // v`` (while stock covers ``v``
        every such request is granted, and grants total at most ``r``).  At most
        ``r * (1 + ln r)`` candidates per item remain; they are scanned in order.
-    3. A refused request's ``stock_left`` is the value after the last grant
-       before it: a forward fill per (item, ``chunk``) window partition that
-       carries values across chunks, so a hot item is spread over many tasks.
-       ``chunk`` must be non-decreasing along ``order`` (an hour of the
-       arrival time, say).
+    3. The running sum of granted units gives every request its remaining stock.
     """
-    order, key = list(order), list(key)
-    carried = list(dict.fromkeys([*order, *key]))
+    arrival = [item, *dict.fromkeys([*order, *key])]
     start = stock.select(F.col(item), F.col(stock_col).cast("bigint").alias("__stock"))
     rows = requests.join(start, item, "inner").withColumn("__qty", F.col(qty).cast("bigint"))
-    top = start.agg(F.max("__stock")).first()[0]
-    bound = max(int(top or 0), 0) + 1
-
-    by_arrival = Window.partitionBy(item).orderBy(*order)
-    head = (
-        rows.withColumn("__rn", F.row_number().over(by_arrival))
-        .filter(F.col("__rn") <= bound)
-        .filter(F.col("__rn") <= F.col("__stock") + 1)
-        .withColumn(
-            "__used", F.sum("__qty").over(by_arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
+    n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    dealt = rows.repartitionByRange(n, *arrival).sortWithinPartitions(*arrival).withColumn("__at", F.monotonically_increasing_id())
+    ranged = cut_lineage(dealt).withColumn("__chunk", F.shiftright("__at", _ROW_BITS))
+    chunk = [item, "__chunk"]
+    inside = Window.partitionBy(*chunk).orderBy("__at")
+    earlier = Window.partitionBy(item).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+
+    sums = ranged.groupBy(*chunk).agg(F.sum("__qty").alias("__asked"), F.first("__stock").alias("__stock"))
+    chunks = cut_lineage(sums.withColumn("__before", F.coalesce(F.sum("__asked").over(earlier), F.lit(0))))
+    crossing = chunks.filter("__before <= __stock AND __before + __asked > __stock").select(*chunk, "__before")
+    used = F.col("__before") + F.sum("__qty").over(inside)
+    refusal = cut_lineage(
+        ranged.join(crossing, chunk)
+        .withColumn("__used", used)
+        .filter("__used > __stock")
+        .groupBy(item)
+        .agg(F.min(F.struct("__at", F.expr("__stock - __used + __qty").alias("r"))).alias("__first"))
+        .select(item, F.col("__first.__at").alias("__refused"), F.col("__first.r").alias("__rest"))
     )
-    opening = head.filter(F.col("__used") <= F.col("__stock")).select(
-        item, *carried, (F.col("__stock") - F.col("__used")).alias("__left")
-    )
-    arrival = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
-    boundary = head.filter(F.col("__used") > F.col("__stock")).groupBy(item).agg(
-        F.min(F.struct(arrival.alias("at"), (F.col("__stock") - F.col("__used") + F.col("__qty")).alias("r"))).alias(
-            "__b"
-        )
-    )
-    later = rows.join(boundary, item, "inner").filter(arrival > F.col("__b.at"))
-    by_size = Window.partitionBy(item, "__qty").orderBy(*order)
-    candidates = (
-        later.filter(F.col("__qty") <= F.col("__b.r"))
-        .withColumn("__rq", F.row_number().over(by_size))
-        .filter(F.col("__rq") <= bound)
-        .filter(F.col("__rq") <= F.floor(F.col("__b.r") / F.col("__qty")))
-        .select(item, *carried, "__qty", F.col("__b.r").alias("__stock"))
-    )
-    scanned = _scan_in_order(candidates.repartition(item).sortWithinPartitions(item, *order), item)
-    rest = scanned.filter(F.col("status") == GRANTED).select(item, *carried, F.col("stock_left").alias("__left"))
 
-    marks = opening.unionByName(rest).select(
-        item, *order, F.lit(0).alias("__flag"), F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(key)], "__left").alias("__state")
+    later = ranged.join(refusal, item).filter("__at > __refused AND __qty <= __rest").withColumn("__most", F.expr("__rest DIV __qty"))
+    alike = [item, "__qty", "__chunk"]
+    seen = F.coalesce(F.sum("__n").over(Window.partitionBy(item, "__qty").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = later.groupBy(*alike).agg(F.count("*").alias("__n"), F.first("__most").alias("__limit")).withColumn("__seen", seen)
+    candidates = (
+        later.join(counts.filter("__seen < __limit").select(*alike, "__seen"), alike)
+        .withColumn("__nth", F.col("__seen") + F.row_number().over(Window.partitionBy(*alike).orderBy("__at")))
+        .filter("__nth <= __most")
+        .select(*chunk, "__at", "__qty", F.col("__rest").alias("__stock"))
     )
-    base = rows.withColumn("__flag", F.lit(1)).withColumn("__state", F.lit(None).cast(marks.schema["__state"].dataType))
-    stream = base.unionByName(marks, allowMissingColumns=True)
-    filled = fill_gaps(stream, [item], [*order, "__flag"], ["__state"], chunk=chunk, backward=False).filter(
-        F.col("__flag") == 1
+    scanned = _scan_in_order(candidates.repartition(item).sortWithinPartitions(item, "__at"), item)
+    late = cut_lineage(scanned.filter(F.col("status") == GRANTED).select(*chunk, "__at", "__qty"))
+
+    # Units granted before each chunk: those of the opening run, then the late ones.
+    opening = F.when(F.col("__stock") >= 0, F.least("__before", F.col("__stock") - F.col("__rest"))).otherwise(0)
+    starts = (
+        chunks.join(refusal, item, "left")
+        .join(late.groupBy(*chunk).agg(F.sum("__qty").alias("__late")), chunk, "left")
+        .select(*chunk, "__refused", (opening + F.coalesce(F.sum("__late").over(earlier), F.lit(0))).alias("__given"))
     )
-    own = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(key)])
-    state_key = F.struct(*[F.col(f"__state.k{i}").alias(f"k{i}") for i in range(len(key))])
-    granted = F.col("__state").isNotNull() & state_key.eqNullSafe(own)
-    left = F.coalesce(F.col("__state.__left"), F.col("__stock"))
-    status = F.when(granted, GRANTED).when(left <= 0, OUT_OF_STOCK).otherwise(TOO_FEW)
-    return filled.select(*requests.columns, status.alias("status"), left.cast("bigint").alias("stock_left"))
+    early = (F.col("__stock") >= 0) & (F.col("__refused").isNull() | (F.col("__at") < F.col("__refused")))
+    granted = F.coalesce(F.col("__is_late"), early, F.lit(False))
+    known = ranged.join(starts, chunk).join(late.select("__at", F.lit(True).alias("__is_late")), "__at", "left").withColumn("__granted", granted)
+    left = F.col("__stock") - F.col("__given") - F.sum(F.when(F.col("__granted"), F.col("__qty")).otherwise(0)).over(inside)
+    status = F.when(F.col("__granted"), GRANTED).when(F.col("stock_left") <= 0, OUT_OF_STOCK).otherwise(TOO_FEW)
+    return known.withColumn("stock_left", left).select(*requests.columns, status.alias("status"), "stock_left")

@@ -105,7 +105,6 @@ def allocation(checked_requests: DataFrame, checked_headers: DataFrame, products
         qty="qty",
         order=["requested_at", "order_id", "seq"],
         key=["order_id", "seq"],
-        chunk=F.date_trunc("hour", "requested_at"),
     )
     return out.select("order_id", "seq", "productCode", "qty", "status", "stock_left")
 

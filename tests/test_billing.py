@@ -42,7 +42,7 @@ def _allocate(spark, requests, stock, batch=10_000):
     st_ = spark.createDataFrame(list(stock.items()), "item string, stock int")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
     try:
-        out = allocate_stock(req, st_, "item", "qty", ["k"], ["k"], chunk=(F.col("k") / 7).cast("int")).collect()
+        out = allocate_stock(req, st_, "item", "qty", ["k"], ["k"], partitions=5).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     return {r.k: (r.status, r.stock_left) for r in out}
@@ -178,13 +178,14 @@ def test_hot_product_matches_sequential_rule(spark):
     assert _allocate(spark, requests, stock, batch=64) == _brute(requests, stock)
 
 
-def test_allocation_plan_bounds_the_sequential_part(spark, capsys):
-    req = spark.createDataFrame([(1, "a", 1)], "k bigint, item string, qty int")
-    st_ = spark.createDataFrame([("a", 5)], "item string, stock int")
-    capsys.readouterr()
-    allocate_stock(req, st_, "item", "qty", ["k"], ["k"], chunk=F.col("k")).explain("formatted")
-    plan = capsys.readouterr().out
-    assert plan.count("WindowGroupLimit") >= 2
+def test_large_stock_spreads_over_chunks(spark):
+    # Made-up demand: the opening run of grants alone crosses several chunks.
+    import random
+
+    rng = random.Random(11)
+    requests = [(i, "hot", rng.choice([1, 2, 3, 700])) for i in range(4000)]
+    stock = {"hot": 150_000}
+    assert _allocate(spark, requests, stock, batch=64) == _brute(requests, stock)
 
 
 def test_validation_jobs_quarantine_rejects(spark, tables, scratch):
