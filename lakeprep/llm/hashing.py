@@ -12,8 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Texts are hashed in stretches of about this many bytes, cut between words.
-STRETCH = 1 << 20
+# Texts are hashed in stretches of about this many bytes, cut between words, so that
+# the arrays made from them stay small.
+STRETCH = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -108,3 +109,5 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Itera
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    # Workers wait for later tasks; what they no longer use goes back to the machine.
+    pa.default_memory_pool().release_unused()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.llm.numbering import numbered
-from lakeprep.llm.text import packed, unpacked, words
+from lakeprep.llm.text import packed, unpacked, word_count
 from lakeprep.session import cut_lineage, load, prepare
 
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -79,7 +79,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: i
 
     A null text counts no words; null sources form one source.
     """
-    rows = packed(docs).withColumns({"doc_id": F.col("row")["doc_id"], "source": F.col("row")["source"], "size": F.size(words(F.col("row")["text"])).cast("long")})
+    rows = packed(docs).withColumns({"doc_id": F.col("row")["doc_id"], "source": F.col("row")["source"], "size": word_count(F.col("row")["text"])})
     plan = plan_mix(rows.select("doc_id", "source", "size"), weights, most, seed).filter("copies > 0")
     taken = plan.select(*[F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "size")], "copies")
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
@@ -90,6 +90,6 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: i
 def mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every row of ``documents``: its size, its source's target and the words taken."""
     prepare(spark)
-    docs = load(spark, base_dir, "documents").select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
+    docs = load(spark, base_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     plan = plan_mix(docs).withColumn("row", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"), "source", "copies")

@@ -16,6 +16,13 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
 
 
+def word_count(text: Column) -> Column:
+    """Number of words of ``text``, counted without a list of them; null has none."""
+    # Each word shrinks to one letter; the added one keeps blank texts from staying as they are.
+    letters = F.regexp_replace(F.concat(F.coalesce(text, F.lit("")), F.lit(" x")), r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++", "x")
+    return (F.length(letters) - 1).cast("long")
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other letter as it is."""
     # The built-in function is faster, but equal for texts of ASCII only.

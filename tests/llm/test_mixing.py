@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from lakeprep.llm import mixing
+from lakeprep.llm import mixing, text
 
 SCHEMA = "doc_id long, text string, source string, copies string"
 
@@ -53,3 +53,10 @@ def test_targets_and_taken_words(spark, seed):
 
 def test_empty_table(spark):
     assert mixing.mix_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_are_counted_as_they_are_split(spark):
+    odd = ["", " ", "\n\t", "x", " x ", "a  b\nc", "é\u00a0ü 😀 $1", "w" * 100_000, "a " * 50_000, None]
+    rows = spark.createDataFrame([(t,) for t in odd], "t string")
+    assert rows.filter(text.word_count(rows.t) != text.F.size(text.words(rows.t))).isEmpty()
+    assert rows.filter(text.word_count(rows.t).isNull()).isEmpty()
