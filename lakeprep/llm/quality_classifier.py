@@ -1,7 +1,8 @@
 """Learned document quality: naive Bayes features in a linear support vector machine.
 
-A text is the set of its word-shape unigrams and bigrams, hashed into a fixed number of
-features.  Each feature is scaled by the log-ratio of its frequencies in good and bad
+A text is the set of its words, pairs of neighbouring words and word endings, and of the
+characters and character pairs of scripts that may be written without spaces, all hashed
+into a fixed number of features.  Each feature is scaled by the log-ratio of its frequencies in good and bad
 documents, counted over all labelled rows.  Dual coordinate descent then fits a linear
 model with hinge loss on a bounded sample, and a logistic curve turns margins into scores.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeprep.llm.hashing import scrambled, small_batches, stretches, text_bytes, word_hashes, word_places
 from lakeprep.session import load, prepare
 
-FEATURES = 1 << 16
+FEATURES = 1 << 20
 # Labelled rows that the linear model is fitted on; log-ratios use all of them.
 SAMPLE = 20_000
 COST, PASSES, SEED = 1.0, 12, 7
@@ -30,29 +31,40 @@ _AGAIN = np.uint64(1)
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct features of each text and their bounds.
 
-    A word's shape is its last three bytes as written.  Shapes and pairs of
-    neighbouring shapes are features; null and blank texts have none.
+    Words and pairs of neighbouring words count in lower case, the last three bytes of
+    a word as written.  Null and blank texts have no features.
     """
     data, ends = text_bytes(texts)
     places, shapes, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    owners, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for at, stop in stretches(data, ends):
         starts, stops = word_places(data, ends, at, stop)
         places.append(starts)
         hashes.append(word_hashes(data, starts, stops, at, stop))
         last = [np.where(stops - i > starts, data[np.maximum(stops - 1 - i, 0)], 0).astype(np.uint64) << np.uint64(8 * i) for i in range(3)]
         shapes.append(last[0] + last[1] + last[2] + np.uint64(2))
+        where, gram = _character_grams(data, at, stop)
+        owners.append(np.searchsorted(ends, where, "right") - 1)
+        grams.append(gram)
     word, shape, bounds = np.concatenate(hashes), np.concatenate(shapes), np.searchsorted(np.concatenate(places), ends)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    follows = np.zeros(len(word), bool)
-    follows[1:] = owner[1:] == owner[:-1]
-    again = np.flatnonzero(follows)
+    again = 1 + np.flatnonzero(owner[1:] == owner[:-1])
+    pair = scrambled(word[again - 1]) + word[again]
     shape[again[word[again] == word[again - 1]]] = _AGAIN
-    pair = shape[follows] + (shape[np.flatnonzero(follows) - 1] << np.uint64(25)) + np.uint64(1 << 60)
-    feature = scrambled(np.concatenate([shape, pair])) % np.uint64(FEATURES)
-    both = np.unique(np.concatenate([owner, owner[follows]]) * FEATURES + feature.astype(np.int64))
+    feature = scrambled(np.concatenate([word, pair, shape, *grams])) % np.uint64(FEATURES)
+    both = np.unique(np.concatenate([owner, owner[again], owner, *owners]) * FEATURES + feature.astype(np.int64))
     return both % FEATURES, np.searchsorted(both, np.arange(len(texts) + 1) * FEATURES)
 
 
+def _character_grams(data: np.ndarray, at: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and codes of characters of three or four bytes, and of pairs of such neighbours."""
+    first = np.flatnonzero(data[at:stop] >= 0xE0) + at
+    length = np.where(data[first] >= 0xF0, 4, 3)
+    code = sum(np.where(i < length, data[np.minimum(first + i, stop - 1)], 0).astype(np.uint64) << np.uint64(8 * i) for i in range(4))
+    near = np.flatnonzero(first[1:] == first[:-1] + length[:-1])
+    return np.concatenate([first, first[near]]), np.concatenate([code + np.uint64(1 << 40), scrambled(code[near]) + code[near + 1]])
+
+
 def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each label every feature occurs."""
     for batch in small_batches(batches):
@@ -85,15 +97,17 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cos
     rng, signs = np.random.default_rng(SEED), np.where(labels > 0, 1.0, -1.0)
     share = np.array([max((signs < 0).mean(), 1e-9), max((signs > 0).mean(), 1e-9)])
     limits = cost / (2 * share[(signs > 0).astype(int)])
-    values = [scale[row] / max(np.linalg.norm(scale[row]), 1e-9) for row in rows]
+    # Scaled rows are made when needed, as all of them together would fill the driver.
+    norms = np.array([max(np.linalg.norm(scale[row]), 1e-9) for row in rows])
     weights, bias, dual = np.zeros(FEATURES), 0.0, np.zeros(len(rows))
-    squares = np.array([(value**2).sum() + 1.0 for value in values])
+    squares = np.array([(np.linalg.norm(scale[row]) / norm) ** 2 + 1.0 for row, norm in zip(rows, norms)])
     for _ in range(passes):
         for i in rng.permutation(len(rows)):
-            gradient = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1
+            value = scale[rows[i]] / norms[i]
+            gradient = signs[i] * (weights[rows[i]] @ value + bias) - 1
             moved = min(max(dual[i] - gradient / squares[i], 0.0), limits[i])
             if step := (moved - dual[i]) * signs[i]:
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * value
                 bias += step
                 dual[i] = moved
     return weights, bias
@@ -118,14 +132,14 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     """
     spark = docs.sparkSession
     labelled = labelled.filter("label in (0, 1)").select("doc_id", "text", F.col("label").cast("long").alias("label"))
-    found = labelled.mapInArrow(_presence, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+    found = labelled.mapInArrow(_presence, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * FEATURES)
-    counts[found["key"].to_numpy(np.int64)] = found["n"]
+    counts[found["key"].to_numpy()] = found["n"].to_numpy()
+    del found
     scale = log_ratios(counts.reshape(-1, 2))
     ids = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
     chosen = labelled.join(F.broadcast(ids), "doc_id").select("label", "text").mapInArrow(_featured, "label long, features array<int>").toArrow()
-    labels, rows = chosen["label"].to_numpy(), [np.asarray(row.values) for row in chosen["features"]]
-    rows = [row.astype(np.int64) for row in rows]
+    labels, rows = chosen["label"].to_numpy(), [row for part in chosen["features"].chunks for row in np.split(part.flatten().to_numpy(), np.cumsum(part.value_lengths().to_numpy())[:-1])]
     if len(set(labels.tolist())) < 2:
         return docs.select("doc_id", F.lit(0.5).alias("score"))
     weights, bias = fit_hinge(rows, labels, scale)

@@ -23,3 +23,18 @@ def test_odd_rows_and_missing_labels(spark, odd_tables):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b a")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, text string, label int")
     assert [r["score"] for r in quality_classifier.score_quality(docs, none).collect()] == [0.5] * 3
+
+
+def test_vocabulary_tells_texts_apart_when_endings_agree(spark):
+    rng = np.random.default_rng(4)
+    # Made up for the test: the words, and the characters before the last, differ only by label.
+    spaced = [[f"{stem}{i}ing" for i in range(20)] for stem in ("spam", "fact")]
+    unspaced = [list("買賣錢快"), list("山水花鳥")]
+    rows = []
+    for i in range(400):
+        label = i % 2
+        text = " ".join(rng.choice(spaced[label], 12)) if i % 4 < 2 else "".join(rng.choice(unspaced[label], 12)) + "。"
+        rows.append((i, text, label))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = {r["doc_id"]: r["score"] for r in quality_classifier.score_quality(docs, docs.filter("doc_id < 200")).collect()}
+    assert all((scores[i] > 0.5) == (label == 1) for i, _, label in rows if i >= 200)
