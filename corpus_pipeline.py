@@ -32,8 +32,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document a shard of nearly equal size."""
-    return sharding.shard_documents(docs)
+    """Give every document a shard of nearly equal size.
+
+    The setting ``spark.lakeprep.slotMaps`` can name the folder with the corpus's slot maps.
+    """
+    return sharding.shard_documents(docs, maps=spark.conf.get("spark.lakeprep.slotMaps", None))
 
 
 STAGES = [

@@ -7,6 +7,7 @@ the hash of a document never changes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,21 +81,38 @@ def store_map(mapping: DataFrame, folder: str) -> DataFrame:
     return mapping.sparkSession.read.parquet(path)
 
 
-def _sharded(keyed: DataFrame, shards: int) -> DataFrame:
+def latest_map(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The highest version of the maps stored below ``folder``, if there is one."""
+    try:
+        maps = spark.read.schema("version int, slot int, shard int, map string").parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = maps.agg(F.max(F.struct("version", "map")).alias("last")).first()["last"]
+    return None if last is None else maps.filter((F.col("version") == last["version"]) & (F.col("map") == last["map"])).drop("map")
+
+
+def _sharded(keyed: DataFrame, shards: int, maps: str | None = None) -> DataFrame:
     """Rows with ``virtual_slot`` and ``shard``, through a stored map."""
-    slotted = assign_slots(keyed)
-    mapping = store_map(slot_map(slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes")), shards), shared_dir(keyed.sparkSession, "slot_maps"))
+    slotted, spark = assign_slots(keyed), keyed.sparkSession
+    previous = latest_map(spark, maps) if maps else None
+    sizes = slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
+    mapping = store_map(slot_map(sizes, shards, previous), maps or shared_dir(spark, "slot_maps"))
     return slotted.join(F.broadcast(mapping.select(F.col("slot").alias("virtual_slot"), "shard")), "virtual_slot")
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, maps: str | None = None) -> DataFrame:
     """``docs`` with ``virtual_slot`` and ``shard``; shards hold nearly equal bytes.
 
+    ``maps`` is the folder with the slot maps of this corpus.  Its latest map is edited
+    and stored there as the next version, so a grown corpus moves few documents.
+    Without it, slots are dealt anew.
     Null texts weigh only the row's overhead and are dealt like any other text.
     """
     text = F.col("row")["text"]
     keyed = packed(docs).withColumns({"doc_id": F.col("row")["doc_id"], **_digest(text)})
-    return unpacked(_sharded(keyed, shards), "virtual_slot", "shard")
+    return unpacked(_sharded(keyed, shards, maps), "virtual_slot", "shard")
 
 
 def shard_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,6 +39,15 @@ def test_rebalancing_moves_few_slots(spark):
     assert len(both) == 4096 and 0 < len(moved) < 1.3 * 4096 / 11 and sum(row["new"] == 10 for row in moved) > 0.9 * 4096 / 11 * 0.9
 
 
+def test_grown_corpus_edits_the_stored_map(spark, tmp_path):
+    rng, maps = random.Random(2), str(tmp_path / "maps")
+    rows = [(i, f"{i} " + "x" * rng.randint(0, 300), None, None) for i in range(8_000)]
+    first, grown = ({r["doc_id"]: r["shard"] for r in sharding.shard_documents(spark.createDataFrame(part, SCHEMA), 8, maps=maps).collect()} for part in (rows[:7_500], rows))
+    assert sum(grown[i] != shard for i, shard in first.items()) < 0.2 * len(first)
+    assert {r["version"] for r in spark.read.parquet(maps).select("version").distinct().collect()} == {1, 2}
+    assert sharding.latest_map(spark, maps).agg(F.min("version"), F.count("*")).first() == (2, 4096)
+
+
 def test_report_numbers_rows_without_gaps(spark, odd_tables):
     places = defaultdict(list)
     for row in sharding.shard_report(spark, odd_tables).collect():
