@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeprep.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
 from lakeprep.session import load, new_run_id, prepare, shared_dir
 
+# Documents that share this part of their five-word shingles are near duplicates.
+SIMILAR = 0.8
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
@@ -18,7 +21,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, SIMILAR)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from lakeprep.llm.text import packed, unpacked
 from lakeprep.session import cut_lineage, load, prepare
 
 SHINGLE = 5
+# Usual part of their shingles that near duplicates share, in whole hundredths.
 SIMILAR = 0.85
 BANDS, ROWS = 24, 6
 # A pair is given up when its chance to be similar enough falls below this.
@@ -122,9 +123,9 @@ def least_matches(similar: float, miss: float, batch: int, total: int) -> list[i
     return limits
 
 
-def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plausible(batches: Iterator[pa.RecordBatch], similar: float) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures stay above the limit in every batch of values."""
-    limits = least_matches(SIMILAR, MISS, BATCH, BANDS * ROWS)
+    limits = least_matches(similar, MISS, BATCH, BANDS * ROWS)
     for batch in batches:
         left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for c in ("sign_a", "sign_b"))
         alive, equal = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
@@ -135,7 +136,7 @@ def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).take(pa.array(alive))
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
     """The candidate pairs ``a``, ``b`` whose shingle sets are similar enough."""
 
     def with_both(rows: DataFrame, of: DataFrame, column: str, name: str) -> DataFrame:
@@ -143,10 +144,10 @@ def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
             rows = rows.join(of.select(F.col("node").alias(side), F.col(column).alias(f"{name}_{side}")), side)
         return rows
 
-    likely = with_both(pairs, nodes, "signature", "sign").select("a", "b", "sign_a", "sign_b").mapInArrow(_plausible, "a long, b long")
+    likely = with_both(pairs, nodes, "signature", "sign").select("a", "b", "sign_a", "sign_b").mapInArrow(lambda batches: _plausible(batches, similar), "a long, b long")
     both = with_both(likely, sets, "shingles", "set")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.withColumn("common", common).filter(100 * F.col("common") >= round(100 * SIMILAR) * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b")
+    return both.withColumn("common", common).filter(100 * F.col("common") >= round(100 * similar) * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b")
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -184,9 +185,9 @@ def common_shingles(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return common
 
 
-def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_links(batches: Iterator[pa.RecordBatch], similar: float) -> Iterator[pa.RecordBatch]:
     """Links that join the components within each block of candidates."""
-    limits, found = least_matches(SIMILAR, MISS, BATCH, BANDS * ROWS), []
+    limits, found = least_matches(similar, MISS, BATCH, BANDS * ROWS), []
     for group in _groups(batches, "block"):
         rows = group.combine_chunks()
         nodes, parts = rows["node"].to_numpy(), rows["component"].to_numpy()
@@ -202,7 +203,7 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = rows["shingles"].combine_chunks()
         sizes = np.diff(sets.offsets.to_numpy())
         common = common_shingles(sets.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))[left, right].astype(np.int64)
-        linked = 100 * common >= round(100 * SIMILAR) * (sizes[left] + sizes[right] - common)
+        linked = 100 * common >= round(100 * similar) * (sizes[left] + sizes[right] - common)
         root = {part: part for part in parts.tolist()}
         for a, b in zip(left[linked].tolist(), right[linked].tolist(), strict=True):
             x, y = parts[a].item(), parts[b].item()
@@ -243,7 +244,7 @@ def _blocks(buckets: DataFrame) -> DataFrame:
     return both.select(F.xxhash64("bucket", F.least("at", "met"), F.greatest("at", "met")).alias("block"), "node", "component")
 
 
-def near_duplicate_nodes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def near_duplicate_nodes(docs: DataFrame, similar: float = SIMILAR) -> tuple[DataFrame, DataFrame]:
     """Rows with their node, and the component of every node that has a link.
 
     ``docs`` has ``doc_id`` and ``text``.
@@ -260,34 +261,34 @@ def near_duplicate_nodes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     own = docs.select("doc_id", "text").join(wanted.select("node", F.col("one").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")))
     sets = cut_lineage(own.select("node", "text").mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]))
 
-    links = cut_lineage(_links(_central_pairs(buckets), wanted, sets))
+    links = cut_lineage(_links(_central_pairs(buckets), wanted, sets, similar))
     joined = buckets.join(connected(links, "a", "b"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     content = _blocks(cut_lineage(joined)).join(wanted.select("node", "signature"), "node").join(sets, "node")
     ordered = content.select("block", "node", "component", "signature", "shingles").repartition("block").sortWithinPartitions("block")
-    more = ordered.mapInArrow(_block_links, "a long, b long")
+    more = ordered.mapInArrow(lambda batches: _block_links(batches, similar), "a long, b long")
     return signed.select("doc_id", "text_key", "n_shingles", "node"), connected(links.union(more), "a", "b")
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
+def group_documents(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """For every row: ``doc_id``, ``text_key``, ``n_shingles``, ``node``, ``group`` and ``component_id``.
 
     ``component_id`` is the smallest document id that links reach.  Texts without
     words have no group and are linked with nothing; null ids belong to the group of
     their text.
     """
-    rows, components = near_duplicate_nodes(docs)
+    rows, components = near_duplicate_nodes(docs, similar)
     grouped = rows.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
     first = grouped.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("first_id"))
     return grouped.join(first, "group", "left").select("doc_id", "text_key", "n_shingles", "node", "group", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates, with its columns unchanged.
 
     The row with the smallest document id stays, and only one of repeated rows.
     Texts without words are no duplicates and all stay.
     """
-    groups = group_documents(docs)
+    groups = group_documents(docs, similar)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))
     one_each = groups.filter("group is not null").groupBy("group").agg(first.alias("first")).select("group", F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
     text = F.col("row")["text"]
