@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.operators.ranges import count_smaller
+from lakeprep.plans.orders import CLEAN_ORDERS_SQL, clean_orders_from
 from lakeprep.plans.sales import REVENUE, revenue_per_order
 from lakeprep.session import cut_lineage, load, prepare
 
@@ -58,6 +59,22 @@ def value_scores(orders: DataFrame, details: DataFrame) -> DataFrame:
     return scored.select(*columns, "recency_score", "frequency_score", "revenue_score")
 
 
+def retention(clean: DataFrame) -> DataFrame:
+    """How many customers won in each month ordered again in each later month.
+
+    Orders are first reduced to the months in which each customer ordered, so the
+    window of a customer with very many orders holds a few rows.
+    """
+    active = clean.filter("order_customer_id is not null").select("order_customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("order_customer_id")))
+    counts = joined.groupBy("cohort_month", "month").agg(F.count("*").alias("customers"))
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("long")
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", since.alias("months_since"), "cohort_size", "customers", (F.col("customers") / F.col("cohort_size")).alias("retention")
+    )
+
+
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each product, the five others most often on the same order."""
     return bought_together(load(prepare(spark), base_dir, "order_details"))
@@ -69,6 +86,11 @@ def customer_value_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return value_scores(load(spark, base_dir, "purchase_orders"), load(spark, base_dir, "order_details"))
 
 
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention of each month's new customers, from clean orders."""
+    return retention(clean_orders_from(prepare(spark), base_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
@@ -94,3 +116,12 @@ SELECT *,
   1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // COUNT(*) OVER () AS revenue_score
 FROM c
 """
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT order_customer_id, date_trunc('month', order_date) AS month FROM ({CLEAN_ORDERS_SQL}) WHERE order_customer_id IS NOT NULL),
+c AS (SELECT order_customer_id, MIN(month) AS cohort_month FROM a GROUP BY 1),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY 1)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, datediff('month', cohort_month, month) AS months_since,
+  cohort_size, COUNT(*) AS customers, COUNT(*) / cohort_size AS retention
+FROM a JOIN c USING (order_customer_id) JOIN s USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions import epoch_ms_to_date
 from lakeprep.operators.filters import any_null
+from lakeprep.operators.profile import profile_tables
 from lakeprep.operators.windows import collapse_runs, fill_gaps, first_occurrences, first_row_by, last_row_by
 from lakeprep.session import load, prepare, shared_dir
 from lakeprep.sources.catalog import ensure_database, publish
@@ -23,6 +24,9 @@ DENIED_TEAM_SHORT_NAMES = ("LOD", "GOR", "MOP")
 SIDES = ("home", "away")
 LINEUP_SLOTS = [f"{side}_player_{i}" for side in SIDES for i in range(1, 12)]
 
+# Source tables of the bronze layer, by the names of their files.
+SOURCE_TABLES = ("players", "player_attributes", "matches", "teams", "team_attributes")
+
 # Silver match columns: identifiers, result and the 22 lineup player ids.
 SILVER_MATCH_COLUMNS = [
     "match_api_id", "country_id", "league_id", "season", "stage", "date",
@@ -394,6 +398,11 @@ def player_appearances(spark: SparkSession, base_dir: str) -> DataFrame:
     return appearances(load(prepare(spark), base_dir, "matches"))
 
 
+def profile_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, nulls and distinct values of every column of the source tables."""
+    return profile_tables({name: load(prepare(spark), base_dir, name) for name in SOURCE_TABLES})
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # The 38 measures in source order (used only to write the reference SQL).

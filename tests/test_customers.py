@@ -21,6 +21,7 @@ DAY = dt.date(2024, 1, 1)
 
 @pytest.mark.parametrize("name, sql", [
     ("products_bought_together", customers.PRODUCTS_BOUGHT_TOGETHER_SQL), ("customer_value_scores", customers.CUSTOMER_VALUE_SCORES_SQL),
+    ("customer_retention", customers.CUSTOMER_RETENTION_SQL),
 ])
 def test_matches_reference_sql(spark, tables, odd_tables, name, sql):
     for folder in (tables, odd_tables):
@@ -81,6 +82,13 @@ def test_equal_customers_score_alike(spark):
     assert customers.value_scores(spark.createDataFrame([], ORDERS), spark.createDataFrame([], DETAILS)).count() == 0
 
 
+def test_retention_counts_customers_once_a_month(spark):
+    orders = [(1, "2024-01-31"), (1, "2024-01-01"), (1, "2024-03-01"), (2, "2024-01-15"), (3, "2024-03-31"), (None, "2023-12-01"), (1, "2025-01-02")]
+    clean = spark.createDataFrame([(c, dt.date.fromisoformat(day)) for c, day in orders], "order_customer_id bigint, order_date date")
+    january, march = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    assert sorted(map(tuple, customers.retention(clean).collect())) == [(january, 0, 2, 2, 1.0), (january, 2, 2, 1, 0.5), (january, 12, 2, 1, 0.5), (march, 0, 1, 1, 1.0)]
+
+
 def test_running_operators_across_ranges(spark):
     """One entity holds most rows; one has no key."""
     rng = random.Random(3)
