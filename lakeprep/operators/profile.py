@@ -17,7 +17,11 @@ def _as_text(df: DataFrame, name: str) -> Column:
     column = F.col(f"`{name}`")
     if df.schema[name].dataType.simpleString() in ("double", "float"):
         column = column + F.lit(0.0)  # turns -0.0 into 0.0
-    text = column.cast("string")
+    return column.cast("string")
+
+
+def _shortened(text: str) -> Column:
+    """Short texts as they are, longer ones as a digest; the first sign tells them apart."""
     return F.when(F.octet_length(text) > _SHORT, F.concat(F.lit("#"), F.sha2(text, 256))).otherwise(F.concat(F.lit("="), text))
 
 
@@ -35,7 +39,8 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         numbers = range(len(columns), len(columns) + len(df.columns))
         columns += [(number, table, name) for number, name in zip(numbers, df.columns, strict=True)]
         values = F.array(*[F.struct(F.lit(number).alias("column"), _as_text(df, name).alias("value")) for number, name in zip(numbers, df.columns, strict=True)])
-        counted.append(df.select(F.inline(values)).groupBy("column", "value").agg(F.count("*").alias("rows")))
+        texts = df.select(F.inline(values)).select("column", _shortened("value").alias("value"))
+        counted.append(texts.groupBy("column", "value").agg(F.count("*").alias("rows")))
     totals = reduce(DataFrame.union, counted).groupBy("column").agg(
         F.sum("rows").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"), F.count("value").alias("distinct_count")
     )
