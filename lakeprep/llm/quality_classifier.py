@@ -2,9 +2,10 @@
 
 A text is the set of its words, pairs of neighbouring words and word endings, and of the
 characters and character pairs of scripts that may be written without spaces, all hashed
-into a fixed number of features.  Each feature is scaled by the log-ratio of its frequencies in good and bad
-documents, counted over all labelled rows.  Dual coordinate descent then fits a linear
-model with hinge loss on a bounded sample, and a logistic curve turns margins into scores.
+into a fixed number of features.  Each feature is scaled by the log-ratio of its frequencies
+in good and bad documents.  Dual coordinate descent then fits a linear model with hinge
+loss, and a logistic curve turns margins into scores.  All of it is learned from a bounded
+sample of labelled rows, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.llm.hashing import scrambled, small_batches, stretches, text_bytes, word_hashes, word_places
-from lakeprep.session import load, prepare
+from lakeprep.session import cut_lineage, load, prepare
 
 FEATURES = 1 << 20
-# Labelled rows that the linear model is fitted on; log-ratios use all of them.
-SAMPLE = 20_000
+# The model learns from this many labelled rows at most, and from fewer if these have more features.
+SAMPLE, SAMPLE_FEATURES = 20_000, 40_000_000
 COST, PASSES, SEED = 1.0, 12, 7
 ACCEPTED = 0.3
 # Stands for a word that repeats the one before it.
@@ -65,20 +66,11 @@ def _character_grams(data: np.ndarray, at: int, stop: int) -> tuple[np.ndarray,
     return np.concatenate([first, first[near]]), np.concatenate([code + np.uint64(1 << 40), scrambled(code[near]) + code[near + 1]])
 
 
-def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each label every feature occurs."""
-    for batch in small_batches(batches):
-        features, bounds = text_features(batch.column("text"))
-        label = np.repeat(batch.column("label").to_numpy(), np.diff(bounds))
-        key, count = np.unique(features * 2 + label, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(count)], names=["key", "n"])
-
-
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         features, bounds = text_features(batch.column("text"))
         lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(features.astype(np.int32)))
-        yield pa.RecordBatch.from_arrays([batch.column("label"), lists], names=["label", "features"])
+        yield pa.RecordBatch.from_arrays([batch.column("at"), batch.column("label"), lists], names=["at", "label", "features"])
 
 
 def log_ratios(counts: np.ndarray) -> np.ndarray:
@@ -123,25 +115,43 @@ def fit_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(theta[0], 1e-3), theta[1]
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def chosen_rows(docs: DataFrame, labels: DataFrame, sample: int, most: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Labels and features of a bounded sample, chosen by a hash of the ids.
+
+    At most ``sample`` labelled ids are sent to the documents, so texts stay where they
+    are; of these, the driver gets as many as have ``most`` features together.
+    """
+    known = labels.filter("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("long").alias("label"), F.xxhash64("doc_id").alias("at"))
+    few = F.broadcast(known.orderBy("at", "doc_id", "label").limit(sample))
+    featured = cut_lineage(docs.select("doc_id", "text").join(few, "doc_id").select("at", "label", "text").mapInArrow(_featured, "at long, label long, features array<int>"))
+    sizes = featured.select("at", F.size("features").alias("size")).orderBy("at").limit(sample).toArrow()
+    fitting = np.cumsum(sizes["size"].to_numpy()) <= most
+    if not fitting.any():
+        return np.zeros(0, np.int64), []
+    found = featured.filter(F.col("at") <= int(sizes["at"].to_numpy()[fitting][-1])).toArrow()
+    return found["label"].to_numpy(), [row for part in found["features"].chunks for row in np.split(part.flatten().to_numpy(), np.cumsum(part.value_lengths().to_numpy())[:-1])]
+
+
+def presence(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """In how many rows of each label every feature occurs."""
+    counts = np.zeros((FEATURES, 2))
+    for row, label in zip(rows, labels, strict=True):
+        counts[row, label] += 1
+    return counts
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Add to ``doc_id`` of every row of ``docs`` the ``score`` that its text is good.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``label`` (0 or 1).  Log-ratios are
-    counted over all its rows; the linear model sees at most ``sample`` of them,
-    chosen by a hash of their ids.  Without both labels every score is 0.5.
+    ``labels`` has ``doc_id`` and ``label`` (0 or 1); the model learns from at most
+    ``sample`` of its rows.  Null and empty texts have no features and get the score of
+    an undecided text.  Without both labels every score is 0.5.
     """
     spark = docs.sparkSession
-    labelled = labelled.filter("label in (0, 1)").select("doc_id", "text", F.col("label").cast("long").alias("label"))
-    found = labelled.mapInArrow(_presence, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * FEATURES)
-    counts[found["key"].to_numpy()] = found["n"].to_numpy()
-    del found
-    scale = log_ratios(counts.reshape(-1, 2))
-    ids = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
-    chosen = labelled.join(F.broadcast(ids), "doc_id").select("label", "text").mapInArrow(_featured, "label long, features array<int>").toArrow()
-    labels, rows = chosen["label"].to_numpy(), [row for part in chosen["features"].chunks for row in np.split(part.flatten().to_numpy(), np.cumsum(part.value_lengths().to_numpy())[:-1])]
+    labels, rows = chosen_rows(docs, labels, sample, SAMPLE_FEATURES)
     if len(set(labels.tolist())) < 2:
         return docs.select("doc_id", F.lit(0.5).alias("score"))
+    scale = log_ratios(presence(rows, labels))
     weights, bias = fit_hinge(rows, labels, scale)
     margins = np.array([weights[row] @ scale[row] / max(np.linalg.norm(scale[row]), 1e-9) + bias for row in rows])
     slope, offset = fit_curve(margins, labels)
@@ -169,5 +179,5 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     docs = load(spark, base_dir, "documents").select("doc_id", "text")
     labels = load(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scores = score_quality(docs, docs.join(labels.filter(~held_out(F.col("doc_id"))), "doc_id"))
+    scores = score_quality(docs, labels.filter(~held_out(F.col("doc_id"))))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))

@@ -38,3 +38,41 @@ def test_vocabulary_tells_texts_apart_when_endings_agree(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
     scores = {r["doc_id"]: r["score"] for r in quality_classifier.score_quality(docs, docs.filter("doc_id < 200")).collect()}
     assert all((scores[i] > 0.5) == (label == 1) for i, _, label in rows if i >= 200)
+
+
+def test_learned_weights_equal_plain_ones():
+    """Log-ratios against counting by hand, the linear model against plain subgradient steps."""
+    rng = np.random.default_rng(6)
+    labels = np.arange(60) % 2
+    rows = [np.unique(np.concatenate([rng.integers(0, 12, 4), rng.integers(0, 6, 3) + 20 * (1 + label)])) for label in labels]
+    scale = quality_classifier.log_ratios(quality_classifier.presence(rows, labels))
+    good, bad = ([sum(f in row for row, label in zip(rows, labels, strict=True) if label == wanted) + 1 for f in range(60)] for wanted in (1, 0))
+    rest = quality_classifier.FEATURES - 60
+    expected = np.log(np.array(good) / (sum(good) + rest)) - np.log(np.array(bad) / (sum(bad) + rest))
+    assert np.allclose(scale[:60], expected)
+
+    weights, bias = quality_classifier.fit_hinge(rows, labels, scale, passes=400)
+    x = np.zeros((60, 61))
+    for i, row in enumerate(rows):
+        x[i, row] = scale[row] / np.linalg.norm(scale[row])
+    x[:, 60], signs = 1, np.where(labels, 1, -1)
+
+    def loss(w):
+        return w @ w / 2 + np.maximum(0, 1 - signs * (x @ w)).sum()
+
+    plain = np.zeros(61)
+    best = loss(plain)
+    for step in range(1, 20_000):
+        wrong = signs * (x @ plain) < 1
+        plain -= (plain - (signs * wrong) @ x) / step
+        best = min(best, loss(plain))
+    assert loss(np.append(weights[:60], bias)) <= best + 1e-3
+
+
+def test_sample_is_bounded(spark):
+    docs = spark.createDataFrame([(i, f"a{i} b{i} c", i % 2) for i in range(300)], "doc_id long, text string, label int")
+    labels, rows = quality_classifier.chosen_rows(docs, docs, 100, 10**6)
+    assert len(labels) == len(rows) == 100 and set(labels.tolist()) == {0, 1}
+    fewer = quality_classifier.chosen_rows(docs, docs, 100, sum(map(len, rows)) // 2)[1]
+    assert 40 <= len(fewer) <= 60
+    assert quality_classifier.score_quality(docs.limit(0), docs).count() == 0
