@@ -1,8 +1,9 @@
 """Sharding through fixed virtual slots.
 
-Documents hash into a fixed number of slots, and a small versioned table maps slots
-to shards.  Rebalancing edits that table: a slot moves with all its documents, and
-the hash of a document never changes.
+Documents hash into a fixed number of slots by their text, and a small versioned table
+maps slots to shards.  Rebalancing edits that table: a slot moves with all its documents,
+and the hash of a document never changes.  Copies of a text stay together unless they
+outweigh a whole shard.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from lakeprep.session import cut_lineage, load, new_run_id, prepare, shared_dir
 
 SLOTS = 4096
 SHARDS = 24
-# Copies of a text share a slot unless they hold more than this part of all bytes or rows.
-HOT_PART = 1 / 500
+# A text whose copies hold more than this part of all bytes has a slot of its own, so there are
+# fewer than 500 such slots.  Their numbers follow the fixed ones and depend on the text alone.
+HEAVY_PART = 1 / 500
+_OWN_SLOTS = 1 << 30
 ROW_OVERHEAD = 8
 
 
@@ -29,21 +32,21 @@ def _digest(text: Column) -> dict[str, Column]:
     }
 
 
-def assign_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
+def assign_slots(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
     """Add ``virtual_slot`` to rows with ``doc_id``, ``size`` and ``text_key``.
 
-    Equal texts share a slot, which keeps copies together.  Texts whose copies
-    outweigh ``HOT_PART`` of the table would overfill one, so their copies are
-    dealt by document id; there are at most ``2 / HOT_PART`` such texts.
+    Equal texts share a slot, which keeps copies together.  Only if they hold more bytes
+    than a shard's fair share are they dealt over all slots, by document id.
     """
-    whole = docs.agg(F.sum("size").alias("all_bytes"), F.count("*").alias("all_rows"))
-    heavy = (F.col("bytes") > F.col("all_bytes") * HOT_PART) | (F.col("rows") > F.col("all_rows") * HOT_PART)
-    hot = (
+    whole = docs.agg(F.sum("size").alias("all_bytes"))
+    splits = (F.col("rows") > 1) & (F.col("bytes") * shards > F.col("all_bytes"))
+    heavy = (
         docs.groupBy("text_key").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-        .join(F.broadcast(whole)).filter(heavy & (F.col("rows") > 1)).select("text_key", F.lit(True).alias("hot"))
+        .join(F.broadcast(whole)).filter(F.col("bytes") > F.col("all_bytes") * HEAVY_PART).select("text_key", splits.alias("splits"))
     )
-    spread = F.when(F.col("hot"), F.xxhash64("text_key", "doc_id")).otherwise(F.col("text_key"))
-    return docs.join(F.broadcast(hot), "text_key", "left").withColumn("virtual_slot", F.pmod(spread, F.lit(slots)).cast("int")).drop("hot")
+    own = F.lit(slots) + F.pmod(F.xxhash64("text_key"), F.lit(_OWN_SLOTS))
+    slot = F.when(F.col("splits"), F.pmod(F.xxhash64("text_key", "doc_id"), F.lit(slots))).when(~F.col("splits"), own).otherwise(F.pmod("text_key", F.lit(slots)))
+    return docs.join(F.broadcast(heavy), "text_key", "left").withColumn("virtual_slot", slot.cast("int")).drop("splits")
 
 
 def slot_map(slot_sizes: DataFrame, shards: int, previous: DataFrame | None = None, slack: float = 0.01, slots: int = SLOTS) -> DataFrame:
@@ -52,9 +55,10 @@ def slot_map(slot_sizes: DataFrame, shards: int, previous: DataFrame | None = No
     ``slot_sizes`` has ``virtual_slot`` and ``bytes``.  Slots are placed from the
     largest down.  A slot of a ``previous`` map stays where it is while its shard
     keeps below the mean plus ``slack``; every other slot goes to the emptiest
-    shard.  The fold runs over ``slots`` values whatever the size of the corpus.
+    shard.  The fold runs over the fixed slots and those of heavy texts, fewer than 5,000
+    values whatever the size of the corpus.
     """
-    every = slot_sizes.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    every = slot_sizes.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot")).union(slot_sizes.select("virtual_slot")).distinct()
     old = every.select(F.col("virtual_slot").alias("slot"), F.lit(None).cast("int").alias("old"), F.lit(0).alias("version")) if previous is None else previous.select("slot", F.col("shard").alias("old"), "version")
     sizes = every.join(slot_sizes, "virtual_slot", "left").join(old, F.col("virtual_slot") == F.col("slot"), "left")
     item = F.struct(F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"), (-F.col("virtual_slot")).alias("order"), "old")
@@ -95,7 +99,7 @@ def latest_map(spark: SparkSession, folder: str) -> DataFrame | None:
 
 def _sharded(keyed: DataFrame, shards: int, maps: str | None = None) -> DataFrame:
     """Rows with ``virtual_slot`` and ``shard``, through a stored map."""
-    slotted, spark = assign_slots(keyed), keyed.sparkSession
+    slotted, spark = assign_slots(keyed, shards), keyed.sparkSession
     previous = latest_map(spark, maps) if maps else None
     sizes = slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
     mapping = store_map(slot_map(sizes, shards, previous), maps or shared_dir(spark, "slot_maps"))

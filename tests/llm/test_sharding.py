@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeprep.llm import sharding
@@ -10,23 +11,27 @@ from lakeprep.llm import sharding
 SCHEMA = "doc_id long, text string, size string, shard string"
 
 
-def made(rng):
-    rows = [(i, "x" * rng.randint(0, 300) + str(i % 900), None, "own") for i in range(2_000)]
-    # One text fills a third of the table; some ids and texts are missing.
-    return rows + [(10_000 + i, "copied text", None, None) for i in range(1_000)] + [(None, None, None, None), (None, None, None, None), (5, "", None, None)]
+def made(rng, size=2_000):
+    rows = [(i, "x" * rng.randint(0, 300) + str(i % (size * 9 // 20)), None, "own") for i in range(size)]
+    # One text fills a third of the table, others a good part of a shard; some ids and texts are missing.
+    copies = {"copied text" * 20: size // 2, "half a shard" * 10: size // 12, "another part" * 9: size // 14, "a short one": size // 3}
+    rows += [(10_000 * n + i, text, None, None) for n, (text, count) in enumerate(copies.items(), 1) for i in range(count)]
+    return rows + [(None, None, None, None), (None, None, None, None), (5, "", None, None)]
 
 
-def test_shards_hold_equal_bytes_and_keep_copies_together(spark):
-    rows = made(random.Random(1))
+@pytest.mark.parametrize("size", [200, 1_000, 2_000])
+def test_shards_hold_equal_bytes_and_keep_copies_together(spark, size):
+    rows = made(random.Random(size), size)
     sharded = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA), 8).collect()
     assert len(sharded) == len(rows)
-    load, places = Counter(), defaultdict(set)
+    load, places, weight = Counter(), defaultdict(set), Counter()
     for row in sharded:
         load[row["shard"]] += len(row["text"] or "") + 8
+        weight[row["text"]] += len(row["text"] or "") + 8
         places[row["text"]].add(row["shard"])
     assert set(load) == set(range(8)) and max(load.values()) < 1.05 * min(load.values())
-    assert len(places.pop("copied text")) == 8
-    assert max(map(len, places.values())) == 1
+    split = {text for text, found in places.items() if len(found) > 1}
+    assert split == {text for text, total in weight.items() if 8 * total > weight.total()} == {"copied text" * 20}
 
 
 def test_rebalancing_moves_few_slots(spark):
