@@ -31,6 +31,44 @@ def test_pages(page, text):
     assert html_extraction.main_text(page) == text
 
 
+ARTICLE = "<article><h1>Rye</h1><p>Mix the flour with water, then wait for an hour.</p><p>Bake.</p></article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="layout with-sidebar">{}<div class="sidebar">Other breads</div></div>', '<div class="no-ads">{}</div>', '<div class="sidebar-layout">{}</div>',
+        '<form action="/"><input name=state><nav><a href="/">Home</a></nav>{}</form>', "<p><svg/></p>{}<footer>Bakery</footer>", '<script src="a.js"/>{}',
+        '{}<div id="comments"><article class="comment-body"><p>Great recipe, my whole family liked it a lot!</p></article></div>',
+        '{}<div class="related"><article><p>Another recipe that our readers liked, with cheese and ham.</p></article></div>',
+    ],
+)
+def test_surroundings_do_not_matter(page):
+    text = "Rye\nMix the flour with water, then wait for an hour.\nBake."
+    assert html_extraction.main_text(f"<body>{page.format(ARTICLE)}</body>") == text
+
+
+def test_neighbours_decide_on_unclear_blocks(monkeypatch):
+    """A short line without any hint belongs to the paragraphs around it."""
+    long = "Mix the flour with water, then wait for an hour until the dough has risen to twice its size."
+    page = f"<div><p>{long}</p><div>Then</div><p>{long}</p></div><ul><li><a href='/'>Home</a></li><li><a href='/b'>Breads</a></li></ul>"
+    assert html_extraction.main_text(page) == f"{long}\nThen\n{long}"
+    monkeypatch.setattr(html_extraction, "NEXT", 0.0)
+    monkeypatch.setattr(html_extraction, "SIBLING", 0.0)
+    assert html_extraction.main_text(page) == f"{long}\n{long}"
+
+
+def test_classifier_learns_from_clear_pages(spark):
+    """On this made-up site, articles are lists of links and menus are long sentences."""
+    site = "<nav><p>Here you find everything about our bakery and its many breads.</p></nav><article><ul><li><a href='/'>Rye</a></li></ul></article>"
+    pages = spark.createDataFrame([(i, site, "x") for i in range(300)], "page_id long, html string, text string")
+    odds = html_extraction.learn_odds(pages)
+    assert odds["links"][2] > 1 and odds["sentence"][1] < -1
+    found = html_extraction.extract_text(pages)
+    assert found.columns == ["page_id", "html", "text", "n_chars"] and {row["text"] for row in found.collect()} == {"Rye"}
+    assert html_extraction.extract_text(pages.limit(0)).count() == 0
+
+
 def test_cut_is_cheapest():
     rng = random.Random(2)
     for _ in range(150):
