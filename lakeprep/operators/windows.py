@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SEQ = "__seq"
+from lakeprep.operators.ranges import row_ranges
 
 
 def latest_per_key(
@@ -56,12 +56,6 @@ def first_occurrences(
     return first.select(*keys, col, *order, *[c for c in carry if c not in order])
 
 
-def _chunked(df: DataFrame, chunk: Column | None) -> tuple[DataFrame, list[str]]:
-    if chunk is None:
-        return df.withColumn("__chunk", F.lit(0)), ["__chunk"]
-    return df.withColumn("__chunk", chunk), ["__chunk"]
-
-
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -80,13 +74,12 @@ def fill_gaps(
     ``order``).  Entity keys must not be NULL.
 
     ``chunk`` is a column that is non-decreasing along ``order`` within an
-    entity (for example a month number).  Rows are windowed per (entity,
-    chunk), so a hot entity is spread over many tasks.  The last row of each
-    chunk carries the chunk's last non-NULL value and its first row the first
-    one; only those rows feed a small per-chunk summary, whose values are
-    carried across chunks by a window per entity and joined back on (entity,
-    chunk).  The whole plan is one SQL statement, analyzed once however many
-    columns are filled.
+    entity.  Rows are windowed per (entity, chunk), so a hot entity is spread
+    over many tasks; :func:`fill_gaps_in_ranges` samples such chunks from the
+    rows.  For entities with several chunks, each chunk's first and last
+    non-NULL values form a small summary, whose values are carried across
+    chunks by a window per entity and joined back on (entity, chunk).  The whole plan is one SQL statement, analyzed
+    once however many columns are filled.
     """
     cols = list(cols)
     data = df.withColumn("__chunk", chunk if chunk is not None else F.lit(0))
@@ -103,18 +96,18 @@ def fill_gaps(
         if backward else f"CAST(NULL AS {data.schema[c].dataType.simpleString()}) AS __b{i}"
         for i, c in idx
     )
-    local = f"""SELECT *, {fwd}, row_number() OVER (PARTITION BY {part} ORDER BY {asc}) = 1 AS __first,
-                  {bwd}, row_number() OVER (PARTITION BY {part} ORDER BY {desc}) = 1 AS __last
-               FROM {{data}}"""
+    local = f"SELECT *, {fwd}, {bwd} FROM {{data}}"
     if chunk is None:
         out = ", ".join(
             f"coalesce(l.{_q(c)}, l.__f{cols.index(c)}, l.__b{cols.index(c)}) AS {_q(c)}" if c in cols else f"l.{_q(c)}"
             for c in df.columns
         )
         return df.sparkSession.sql(f"SELECT {out} FROM ({local}) l", data=data)
+    at = asc if len(order) == 1 else f"struct({asc})"
+    own = " AND ".join(f"d.{_q(k)} = s.{_q(k)}" for k in keys)
     summary = ", ".join(
-        [f"max(CASE WHEN __last THEN __f{i} END) AS __cl{i}" for i, _ in idx]
-        + [f"max(CASE WHEN __first THEN __b{i} END) AS __cf{i}" for i, _ in idx]
+        [f"max_by({_q(c)}, {at}) FILTER (WHERE {_q(c)} IS NOT NULL) AS __cl{i}" for i, c in idx]
+        + [f"min_by({_q(c)}, {at}) FILTER (WHERE {_q(c)} IS NOT NULL) AS __cf{i}" for i, c in idx]
     )
     carried = ", ".join(
         [f"last(__cl{i}, true) OVER (PARTITION BY {by_keys} ORDER BY __chunk {before}) AS __fi{i}" for i, _ in idx]
@@ -128,13 +121,27 @@ def fill_gaps(
     on = " AND ".join([*(f"l.{_q(k)} = c.{_q(k)}" for k in keys), "l.__chunk = c.__chunk"])
     sql = f"""
     WITH local AS ({local}),
-    summary AS (SELECT {part}, {summary} FROM local WHERE __first OR __last GROUP BY {part}),
+    spanning AS (SELECT {by_keys} FROM {{data}} GROUP BY {by_keys} HAVING min(__chunk) < max(__chunk)),
+    summary AS (SELECT {part}, {summary} FROM {{data}} d LEFT SEMI JOIN spanning s ON {own} GROUP BY {part}),
     carried AS (SELECT {part}, {carried} FROM summary)
     SELECT {out} FROM local l LEFT JOIN carried c ON {on}
     """
     return df.sparkSession.sql(sql, data=data)
 
 
+def fill_gaps_in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """:func:`fill_gaps` over ranges of rows, so an entity of any size and any dates
+    spreads over many tasks."""
+    ranged = row_ranges(df, keys, order)
+    return fill_gaps(ranged, keys, ["__at"], cols, chunk=F.col("__range")).select(*df.columns)
+
+
+def collapse_runs_in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str) -> DataFrame:
+    """:func:`collapse_runs` over ranges of rows."""
+    ranged = row_ranges(df, keys, order)
+    return collapse_runs(ranged, keys, ["__at"], col, chunk=F.col("__range")).select(*df.columns)
+
+
 def forward_fill(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str] | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions import epoch_ms_to_date
 from lakeprep.operators.filters import any_null
 from lakeprep.operators.profile import profile_tables
-from lakeprep.operators.windows import collapse_runs, fill_gaps, first_occurrences, first_row_by, last_row_by
+from lakeprep.operators.windows import collapse_runs_in_ranges, fill_gaps_in_ranges, first_occurrences, first_row_by, last_row_by
 from lakeprep.session import load, prepare, shared_dir
 from lakeprep.sources.catalog import ensure_database, publish
 
@@ -37,12 +37,6 @@ SILVER_MATCH_COLUMNS = [
 PLAYER_ATTRIBUTE_KEYS = ["id", "player_fifa_api_id", "player_api_id", "date"]
 
 
-def month_index(date_col: str) -> Column:
-    """Months since year 0: non-decreasing in date, used to split a player's
-    history into chunks for parallel ordered work."""
-    return F.year(date_col) * 12 + F.month(date_col)
-
-
 # ---------------------------------------------------------------- silver transforms
 
 
@@ -108,16 +102,15 @@ def silver_player_attributes_table(player_attributes: DataFrame) -> DataFrame:
     """Renamed measurements with every measure's gaps filled from the player's
     nearest earlier value, else nearest later value, in (date, id) order.
 
-    Windows run per (player, month) so a player with a huge history is spread
-    over many tasks; values cross month boundaries through a per-month summary.
+    Windows run over sampled ranges of rows, so a player with a huge history is
+    spread over many tasks, even if most of it falls in one month.
     """
     renamed = renamed_player_attributes(player_attributes)
-    return fill_gaps(
+    return fill_gaps_in_ranges(
         renamed,
         keys=["player_id"],
         order=["player_measured_date", "player_att_id"],
         cols=measure_columns(player_attributes),
-        chunk=month_index("player_measured_date"),
     )
 
 
@@ -154,12 +147,11 @@ def latest_measurements(player_attributes: DataFrame) -> DataFrame:
 def foot_changes(player_attributes: DataFrame) -> DataFrame:
     """Rows where a player's preferred foot differs from the row before (first row kept)."""
     dated = _dated(player_attributes).select("player_id", "player_att_id", "player_measured_date", "preferred_foot")
-    return collapse_runs(
+    return collapse_runs_in_ranges(
         dated,
         keys=["player_id"],
         order=["player_measured_date", "player_att_id"],
         col="preferred_foot",
-        chunk=month_index("player_measured_date"),
     )
 
 

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeprep.functions import with_year_month
 from lakeprep.plans.orders import EXACT_MONEY, RAW_COLUMNS, valid_orders
 from lakeprep.session import prepare
-from lakeprep.sources.files import all_text_schema
-from lakeprep.streaming.sinks import ensure_state_store, read_log, schema_of, write_batch
+from lakeprep.sources.files import READ_EXACT_CSV, all_text_schema
+from lakeprep.streaming.sinks import BATCH, ensure_state_store, schema_of, write_batch
+from lakeprep.streaming.tables import KeyedTable, latest_batch
 
 CLEAN_SCHEMA = schema_of(
     "order_id bigint, order_date date, order_customer_id bigint, order_status string, sum double"
@@ -31,9 +32,7 @@ def raw_order_stream(spark: SparkSession, source_dir: str, files_per_batch: int
         .option("recursiveFileLookup", "true")
     )
     if fmt == "csv":
-        from lakeprep.sources.files import _READ_EXACT_CSV
-
-        return reader.options(**_READ_EXACT_CSV).csv(source_dir)
+        return reader.options(**READ_EXACT_CSV, multiLine="true").csv(source_dir)
     return reader.format(fmt).load(source_dir)
 
 
@@ -65,24 +64,29 @@ def start_clean_orders(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the cleaning stream: each batch upserts the orders whose best
-    version changed into the change log at ``table_dir``."""
+    version changed into the table at ``table_dir``, which has one row per order."""
     spark = prepare(spark)
     ensure_state_store(spark)
     best = best_versions(valid_orders(raw_order_stream(spark, source_dir, files_per_batch)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        batch = batch.persist()
+        clean_orders_table(batch.sparkSession, table_dir).upsert(batch, batch_id, best_versions)
+        batch.unpersist()
 
     writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def clean_orders_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The stored clean orders, one row for each order id."""
+    return KeyedTable(spark, table_dir, CLEAN_SCHEMA, "order_id")
+
+
 def read_clean_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current clean orders table: for each order id the best row in the
-    change log (the same rule as batch cleaning, so replays are harmless)."""
-    log = read_log(spark, table_dir, CLEAN_SCHEMA)
-    return with_year_month(best_versions(log), "order_date", "order")
+    """The current clean orders table."""
+    return with_year_month(clean_orders_table(spark, table_dir).current(), "order_date", "order")
 
 
 def run_clean_orders(
@@ -96,16 +100,21 @@ def run_clean_orders(
 # ---------------------------------------------------------------- monthly revenue with retractions
 
 
-def monthly_deltas(changes: DataFrame) -> DataFrame:
-    """Signed revenue and order-count changes per month.
+# Revenue as an exact decimal; amounts too large for that are summed apart, and infinite ones
+# are counted, as their sum could not be taken back.
+TOTALS = ("revenue", "large", "infinite", "orders")
 
-    Amounts are exact decimals; those too large for that are summed apart."""
-    exact = F.col("sum").try_cast(EXACT_MONEY)
+
+def monthly_deltas(changes: DataFrame) -> DataFrame:
+    """Signed changes of each month's totals."""
+    exact, amount = F.col("sum").try_cast(EXACT_MONEY), F.abs("sum")
+    endless = amount == float("inf")
     dated = with_year_month(changes, "order_date", "order")
     return dated.groupBy("order_year", "order_month").agg(
-        F.coalesce(F.sum(F.col("sign") * exact), F.lit(0)).cast("decimal(38,8)").alias("revenue_delta"),
-        F.coalesce(F.sum(F.when(exact.isNull(), F.col("sign") * F.col("sum"))), F.lit(0.0)).alias("large_delta"),
-        F.sum("sign").cast("bigint").alias("orders_delta"),
+        F.coalesce(F.sum(F.col("sign") * exact), F.lit(0)).cast("decimal(38,8)").alias("revenue"),
+        F.coalesce(F.sum(F.when(exact.isNull() & ~endless, F.col("sign") * F.col("sum"))), F.lit(0.0)).alias("large"),
+        F.coalesce(F.sum(F.when(endless, F.col("sign"))), F.lit(0)).cast("bigint").alias("infinite"),
+        F.sum("sign").cast("bigint").alias("orders"),
     )
 
 
@@ -120,59 +129,53 @@ def start_monthly_revenue(
     """Start the summary stream.
 
     The best version of each order is kept in state (as in the cleaning
-    stream); a batch emits the orders whose best version changed.  For those
-    orders the previous best version is looked up in the version log written
-    by earlier batches only, so a replayed batch computes the same result.
-    The new version adds to its month and the previous one is retracted from
-    its month; the signed monthly changes are logged per batch.
+    stream); a batch emits the orders whose best version changed.  Their
+    previous versions come from the stored orders, of which only the touched
+    buckets are read.  The new version adds to its month and the previous one
+    is retracted from its month.  The totals of the batch before are the only
+    others read, so a replayed batch computes the same result.
     """
     spark = prepare(spark)
     ensure_state_store(spark)
     best = best_versions(valid_orders(raw_order_stream(spark, source_dir, files_per_batch)))
-    versions_dir = f"{summary_dir.rstrip('/')}/versions"
-    deltas_dir = f"{summary_dir.rstrip('/')}/deltas"
-    current_dir = f"{summary_dir.rstrip('/')}/current"
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        earlier = read_log(batch.sparkSession, versions_dir, CLEAN_SCHEMA).filter(F.col("batch_id") < batch_id)
-        previous = best_versions(earlier.join(batch.select("order_id"), "order_id", "left_semi"))
+        batch, session = batch.persist(), batch.sparkSession
+        stored = clean_orders_table(session, f"{summary_dir.rstrip('/')}/orders")
+        previous = stored.touched(batch, batch_id).join(batch.select("order_id"), "order_id", "left_semi")
         signed = batch.withColumn("sign", F.lit(1)).unionByName(previous.withColumn("sign", F.lit(-1)))
-        write_batch(monthly_deltas(signed), deltas_dir, batch_id)
-        write_batch(batch, versions_dir, batch_id)
+        changes = monthly_deltas(signed).unionByName(monthly_totals(session, summary_dir, batch_id - 1))
+        sums = [F.sum(name).cast(changes.schema[name].dataType).alias(name) for name in TOTALS]
+        write_batch(changes.groupBy("order_year", "order_month").agg(*sums).coalesce(1), f"{summary_dir.rstrip('/')}/totals", batch_id)
+        stored.upsert(batch, batch_id, best_versions)
         batch.unpersist()
-        # The updated summary itself: one row per month, rebuilt from the
-        # signed changes of this and every earlier batch.
-        deltas = read_log(batch.sparkSession, deltas_dir, DELTA_LOG_SCHEMA).filter(F.col("batch_id") <= batch_id)
-        write_batch(summary_of(deltas), current_dir, batch_id)
 
     writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(record)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-DELTA_LOG_SCHEMA = schema_of("order_year int, order_month int, revenue_delta decimal(38,8), large_delta double, orders_delta bigint")
+TOTALS_SCHEMA = schema_of("order_year int, order_month int, revenue decimal(38,8), large double, infinite bigint, orders bigint")
 
 
-def summary_of(deltas: DataFrame) -> DataFrame:
-    """Monthly summary from signed monthly changes."""
-    totals = deltas.groupBy("order_year", "order_month").agg(
-        (F.sum("revenue_delta").cast("double") + F.sum("large_delta")).alias("total_revenue"),
-        F.sum("orders_delta").cast("bigint").alias("total_orders"),
-    )
-    return totals.filter(F.col("total_orders") > 0).select(
-        "order_year",
-        "order_month",
-        "total_revenue",
-        (F.col("total_revenue") / F.col("total_orders")).alias("avg_order_value"),
-        "total_orders",
+def monthly_totals(spark: SparkSession, summary_dir: str, batch_id: int) -> DataFrame:
+    """Each month's totals after ``batch_id``, which must have run; none before the first."""
+    if batch_id < 0:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return spark.read.parquet(f"{summary_dir.rstrip('/')}/totals/{BATCH}={batch_id}")
+
+
+def summary_of(totals: DataFrame) -> DataFrame:
+    """Monthly summary from each month's totals."""
+    revenue = F.when(F.col("infinite") > 0, F.lit(float("inf"))).otherwise(F.col("revenue").cast("double") + F.col("large"))
+    return totals.filter("orders > 0").select(
+        "order_year", "order_month", revenue.alias("total_revenue"), (revenue / F.col("orders")).alias("avg_order_value"), F.col("orders").alias("total_orders")
     )
 
 
 def read_monthly_revenue(spark: SparkSession, summary_dir: str) -> DataFrame:
-    """The current monthly summary: every logged signed change summed per month
-    (equal to the summary table written by the latest batch)."""
-    return summary_of(read_log(spark, f"{summary_dir.rstrip('/')}/deltas", DELTA_LOG_SCHEMA))
+    """The monthly summary as the latest batch left it."""
+    return summary_of(monthly_totals(spark, summary_dir, latest_batch(spark, f"{summary_dir.rstrip('/')}/totals")))
 
 
 def run_monthly_revenue(

@@ -53,3 +53,13 @@ def odd_tables(data_root) -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture()
+def many_ranges(spark):
+    """Keep the small partitions of test tables apart, so that rows span several ranges."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)

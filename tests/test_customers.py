@@ -34,7 +34,7 @@ def test_settle_payments_writes_both_tables(spark, tables, odd_tables, scratch):
         assert_matches(spark.table(f"receivables_{i}.customer_credit"), receivables.CUSTOMER_CREDIT_SQL, folder)
 
 
-def test_settling_one_order_after_the_other(spark):
+def test_settling_one_order_after_the_other(spark, many_ranges):
     """Customer 1 has most orders, several on one day; 2 paid too much, 3 nothing, 4 never ordered, 5 got money back."""
     rng = random.Random(1)
     orders = [(i, DAY + dt.timedelta(days=rng.randrange(40)), 1 if i < 400 else rng.choice([2, 3, 5])) for i in range(450)]
@@ -72,7 +72,7 @@ def test_products_of_large_baskets(spark, monkeypatch):
     assert len(got) == len(expected) and set(map(tuple, got)) == expected
 
 
-def test_equal_customers_score_alike(spark):
+def test_equal_customers_score_alike(spark, many_ranges):
     orders = [(i, DAY + dt.timedelta(days=i % 3), i % 7) for i in range(30)]
     lines = [(i, "p", 1, Decimal(10), 1) for i in range(30) if i % 7 != 6]
     got = customers.value_scores(spark.createDataFrame(orders, ORDERS), spark.createDataFrame(lines, DETAILS)).collect()
@@ -89,7 +89,7 @@ def test_retention_counts_customers_once_a_month(spark):
     assert sorted(map(tuple, customers.retention(clean).collect())) == [(january, 0, 2, 2, 1.0), (january, 2, 2, 1, 0.5), (january, 12, 2, 1, 0.5), (march, 0, 1, 1, 1.0)]
 
 
-def test_running_operators_across_ranges(spark):
+def test_running_operators_across_ranges(spark, many_ranges):
     """One entity holds most rows; one has no key."""
     rng = random.Random(3)
     rows = [(rng.choice([1, 1, 1, 1, 2, None]), i, rng.choice([None, rng.randint(0, 9)])) for i in range(300)]

@@ -9,7 +9,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakeprep.operators.windows import collapse_runs, fill_gaps, first_occurrences
+from lakeprep.operators.ranges import row_ranges
+from lakeprep.operators.windows import collapse_runs, collapse_runs_in_ranges, fill_gaps, fill_gaps_in_ranges, first_occurrences
 from lakeprep.plans import football
 from tests.oracle import assert_matches
 
@@ -153,3 +154,22 @@ def test_publish_silver_from_bronze_folders(spark, tables, scratch):
     assert spark.table("silver_test.player_attribute_gaps").count() == filled.filter(
         " OR ".join(f"{c} IS NULL" for c in football.MEASURES)
     ).count()
+
+
+def test_ranges_split_a_player_with_one_busy_month(spark, many_ranges):
+    """One entity has nearly all rows, all in one month; results equal the plain operators."""
+    rows = [(1 if i % 9 else 2, 5, i, None if i % 4 else i // 50) for i in range(600)]
+    df = spark.createDataFrame(rows, FILL_SCHEMA)
+    assert row_ranges(df, ["k"], ["d", "i"]).filter("k = 1").select("__range").distinct().count() > 3
+    assert {(r.i, r.v) for r in fill_gaps_in_ranges(df, ["k"], ["d", "i"], ["v"]).collect()} == {(i, v) for (_, i), v in _brute_fill(rows).items()}
+    assert sorted(collapse_runs_in_ranges(df, ["k"], ["d", "i"], "v").collect()) == sorted(collapse_runs(df, ["k"], ["d", "i"], "v").collect())
+
+
+def test_team_attributes_by_hand(spark):
+    """Made-up playing styles: the key names change, the date is a UTC day, two columns go."""
+    row = (7, 70, 700, 1_266_796_799_999, None, "Little", 55)
+    schema = "id bigint, team_fifa_api_id bigint, team_api_id bigint, date bigint, buildUpPlayDribbling bigint, buildUpPlayDribblingClass string, defencePressure bigint"
+    got = football.silver_team_attributes_table(spark.createDataFrame([row], schema)).first()
+    assert got.asDict() == {
+        "team_att_id": 7, "team_id": 700, "team_measured_date": dt.date(2010, 2, 21), "buildUpPlayDribblingClass": "Little", "defencePressure": 55,
+    }

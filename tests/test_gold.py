@@ -25,7 +25,7 @@ def test_publish_gold_matches(spark, tables, scratch):
     assert_matches(spark.table("gold_test.matches"), gold.GOLD_MATCHES_SQL, tables)
 
 
-def test_ratings_as_known_on_match_day(spark):
+def test_ratings_as_known_on_match_day(spark, many_ranges):
     """Player 1 has most rows; some are rated twice a day, late in the day, or only later."""
     rng = random.Random(1)
     ratings = [(i, rng.choice([1, 1, 1, 2, 3, 4]), rng.randrange(60) * DAY_MS + rng.choice([0, DAY_MS - 1]), rng.choice([None, rng.randint(40, 99)])) for i in range(400)]

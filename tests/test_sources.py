@@ -5,8 +5,8 @@ from __future__ import annotations
 import uuid
 
 from lakeprep.plans import bronze
-from lakeprep.sources.catalog import append_rows, create_table, ensure_database, publish, read_table
-from lakeprep.sources.files import write_csv
+from lakeprep.sources.catalog import append_rows, create_table, ensure_database, preview, publish, read_table
+from lakeprep.sources.files import read_csv, write_csv
 from lakeprep.sources.jdbc import Connection, ExtractSpec, read_jdbc, read_jdbc_split, split_bounds, write_jdbc
 
 
@@ -60,3 +60,22 @@ def test_typed_table_insert_casts_text(spark, scratch):
     append_rows(spark.createDataFrame([("1", "12.50")], "id string, amount string"), "typed_test.pay")
     row = read_table(spark, "typed_test.pay").first()
     assert (row.id, str(row.amount)) == (1, "12.50")
+
+
+def test_large_csv_files_are_split(spark, scratch):
+    rows = [(f"{i}", f'a "quoted", padded {i} ', None if i % 3 else "") for i in range(20_000)]
+    write_csv(spark.createDataFrame(rows, "id string, name string, note string"), f"{scratch}/csv", single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        whole, split = read_csv(spark, f"{scratch}/csv"), read_csv(spark, f"{scratch}/csv", line_breaks=False)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr) == sorted(rows, key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_preview_prints_whole_values(spark, capsys):
+    preview(spark.createDataFrame([(1, "x" * 50), (2, "y")], "id bigint, name string"), 1, ["name"])
+    shown = capsys.readouterr().out
+    assert "x" * 50 in shown and "y" not in shown and "name: string" in shown

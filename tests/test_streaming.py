@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeprep.operators.text import to_lines, word_counts
@@ -9,6 +11,8 @@ from lakeprep.plans import orders
 from lakeprep.plans.orders import RAW_COLUMNS
 from lakeprep.streaming import orders as stream_orders
 from lakeprep.streaming import words as stream_words
+from lakeprep.streaming.sinks import schema_of
+from lakeprep.streaming.tables import KeyedTable
 
 
 def _land(df, folder, parts):
@@ -36,12 +40,33 @@ def test_clean_orders_stream_survives_restart(spark, tables, scratch):
     _land(second, f"{scratch}/landing/b", 3)
     got = stream_orders.run_clean_orders(spark, f"{scratch}/landing", ckpt, out, files_per_batch=2)
     assert _bag(got) == _bag(orders.clean_orders(raw))
+    table = stream_orders.clean_orders_table(spark, out).current()
+    assert table.count() == table.select("order_id").distinct().count() == got.count()
+
+
+def test_keyed_table_rewrites_touched_buckets_only(spark, scratch):
+    schema = schema_of("id bigint, v bigint")
+    table = KeyedTable(spark, f"{scratch}/t", schema, "id", buckets=8)
+    assert table.current().count() == 0
+
+    def largest(rows):
+        return rows.groupBy("id").agg(F.max("v").alias("v"))
+
+    batches = [[(i, 0) for i in range(100)], [(7, 5)], [], [(7, 3), (200, 1)]]
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # a batch may run again
+            table.upsert(spark.createDataFrame(rows, schema), number, largest)
+    assert dict(map(tuple, table.current().collect())) == {i: 0 for i in range(100)} | {7: 5, 200: 1}
+    assert sum(batch == 1 for batch in table.places(1).values()) == 1 and table.places(2) == table.places(1)
+    with pytest.raises(AnalysisException):  # the stream's history is lost
+        KeyedTable(spark, f"{scratch}/other", schema, "id").upsert(spark.createDataFrame([(1, 1)], schema), 4, largest)
 
 
 def test_monthly_stream_retracts_replaced_versions(spark, scratch):
     # Made-up rows: order 1 moves from April to May in a later file; order 2 is late.
-    rows_a = [("1", "01-04-2024", "7", "COMPLETE", "10"), ("3", "02-04-2024", "8", "COMPLETE", "5")]
-    rows_b = [("1", "03-05-2024", "7", "COMPLETE", "12"), ("2", "01-03-2024", None, "CLOSED", "1")]
+    # Order 4 first has an amount beyond all numbers.
+    rows_a = [("1", "01-04-2024", "7", "COMPLETE", "10"), ("3", "02-04-2024", "8", "COMPLETE", "5"), ("4", "01-04-2024", "8", "COMPLETE", "1e999")]
+    rows_b = [("1", "03-05-2024", "7", "COMPLETE", "12"), ("2", "01-03-2024", None, "CLOSED", "1"), ("4", "03-04-2024", "8", "COMPLETE", "2")]
     schema = ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
     spark.createDataFrame(rows_a, schema).coalesce(1).write.parquet(f"{scratch}/landing/a")
     ckpt, out = f"{scratch}/ckpt", f"{scratch}/out"
