@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions import split_lines, tokens
+from lakeprep.operators.sketches import frequent_items
 
 
 def to_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -24,14 +25,11 @@ def word_counts(lines: DataFrame, col: str = "value") -> DataFrame:
     return to_tokens(lines, col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def frequent_tokens(lines: DataFrame, share: float = 0.00075, col: str = "value") -> DataFrame:
-    """Tokens occurring more than ``share`` of all token occurrences, with counts.
-    The default sits between the 0.05% a token must exceed to be listed and the
-    0.1% above which it must be listed."""
-    toks = to_tokens(lines, col)
-    n = toks.select(F.count(F.lit(1))).scalar()
-    counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return counts.filter(F.col("count") > F.lit(share) * n)
+def frequent_tokens(lines: DataFrame, share: float = 0.00075, error: float = 0.0001, col: str = "value") -> DataFrame:
+    """Tokens occurring more than ``share`` of all token occurrences, with counts
+    that err by at most ``error`` of them.  The default sits between the 0.05% a
+    token must exceed to be listed and the 0.1% above which it must be listed."""
+    return frequent_items(to_tokens(lines, col), "word", share, error)
 
 
 def distinct_token_estimate(lines: DataFrame, lg_k: int = 16, col: str = "value") -> DataFrame:

@@ -22,6 +22,7 @@ from lakeprep.functions import (
 )
 from lakeprep.operators.columns import normalize_names
 from lakeprep.operators.relational import top_k
+from lakeprep.operators.sketches import frequent_items
 from lakeprep.operators.windows import latest_per_key
 from lakeprep.session import load, new_run_id, prepare, shared_dir
 from lakeprep.sources.catalog import ensure_database, publish
@@ -236,18 +237,14 @@ def order_value_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def heavy_customers(clean: DataFrame, share: float = 0.0075) -> DataFrame:
-    """Customers holding more than ``share`` of clean orders with a customer id.
+def heavy_customers(clean: DataFrame, share: float = 0.0075, error: float = 0.001) -> DataFrame:
+    """Customers holding more than ``share`` of clean orders with a customer id, with
+    counts that err by at most ``error`` of these orders.
 
-    Counts come from a map-side combined aggregate, so a customer holding a
-    large share of rows costs one partial count per task; the total is a scalar
-    subquery.  The default share sits between the 0.5% a customer must exceed
-    to be worth listing and the 1% above which it must be listed.
+    The default share sits between the 0.5% a customer must exceed to be worth
+    listing and the 1% above which it must be listed.
     """
-    known = clean.filter(F.col("order_customer_id").isNotNull())
-    n = known.select(F.count(F.lit(1))).scalar()
-    counts = known.groupBy("order_customer_id").agg(F.count(F.lit(1)).alias("orders"))
-    return counts.filter(F.col("orders") > F.lit(share) * n)
+    return frequent_items(clean.filter("order_customer_id is not null"), "order_customer_id", share, error, "orders")
 
 
 # ---------------------------------------------------------------- jobs over a table folder
