@@ -1,4 +1,4 @@
-"""Football gold layer: matches ready for analysis, and forecasts from earlier seasons."""
+"""Football gold layer: matches ready for analysis, their events, and forecasts."""
 
 from __future__ import annotations
 
@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from lakeprep.functions import epoch_ms_to_date
 from lakeprep.operators.ranges import carry_forward
 from lakeprep.operators.strengths import opponent_strengths
+from lakeprep.operators.xml import xml_records
 from lakeprep.plans.football import DENIED_TEAM_SHORT_NAMES, LINEUP_SLOTS, SIDES
-from lakeprep.session import load, prepare, shared_dir
+from lakeprep.session import cut_lineage, load, prepare, shared_dir
 from lakeprep.sources.catalog import ensure_database, publish
 
+# Match columns with the events of one kind as XML, and where each event's figures are.
+EVENT_KINDS = ("goal", "shoton", "shotoff", "foulcommit", "card", "cross", "corner", "possession")
+EVENT_FIELDS = {
+    "event_id": ("id", "bigint"), "elapsed": ("elapsed", "bigint"), "sortorder": ("sortorder", "bigint"),
+    "player_id": ("player1", "bigint"), "team_id": ("team", "bigint"), "type": ("type", "string"),
+}
+
 
 def lineup_players(matches: DataFrame) -> DataFrame:
     """(id, day, home, player_id): each distinct player of either lineup of a match."""
@@ -66,6 +74,26 @@ def publish_gold_matches(spark: SparkSession, base_dir: str, out_root: str | Non
     return spark.table(f"{database}.matches")
 
 
+def match_events(matches: DataFrame) -> DataFrame:
+    """One row per event of every match; texts that are not well-formed have no ``position``."""
+    texts = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"`{kind}`").alias("xml")) for kind in EVENT_KINDS])
+    return xml_records(matches.select("id", "match_api_id", F.inline(texts)).filter("xml is not null"), "xml", "value", EVENT_FIELDS)
+
+
+def publish_match_events(spark: SparkSession, base_dir: str, out_root: str | None = None, database: str = "match_events") -> DataFrame:
+    """Unpack the event texts of all matches and replace the catalog table ``events``.
+
+    Matches and kinds of texts that are not well-formed go to ``unreadable_events``.
+    """
+    spark = prepare(spark)
+    out_root = out_root or shared_dir(spark, "match_events")
+    ensure_database(spark, database, f"{out_root}/{database}.db")
+    found = cut_lineage(match_events(load(spark, base_dir, "matches")))
+    publish(found.filter("position is null").select("id", "match_api_id", "kind"), out_root, "unreadable_events", f"{database}.unreadable_events")
+    publish(found.filter("position is not null"), out_root, "events", f"{database}.events")
+    return spark.table(f"{database}.events")
+
+
 def forecasts(last: DataFrame, strengths: DataFrame, advantages: DataFrame) -> DataFrame:
     """Expected margins of matches; teams without a strength count as average ones."""
     known = last.join(advantages, "league_id", "left")

@@ -57,6 +57,23 @@ def test_ratings_as_known_on_match_day(spark, many_ranges):
         assert (row["away_rated"], row["away_rating"]) == side(match[20:], day)
 
 
+def test_match_events_by_hand(spark, scratch):
+    """Made-up event texts, some of them broken."""
+    texts = {
+        "goal": "<goal><value><id> 7 </id><elapsed>-1</elapsed><elapsed>5</elapsed><player1>9.5</player1><team>99999999999999999999</team><type> A &amp; b </type></value><other/><value/></goal>",
+        "card": "<card><value><id>1</id></value>", "corner": "<corner/>", "cross": "", "shoton": "<x><value><id>1</id></value><value><id>1</id><deep><id>2</id></deep></value></x>",
+    }
+    columns = ", ".join(f"`{kind}` string" for kind in gold.EVENT_KINDS)
+    spark.createDataFrame([(1, 10, *map(texts.get, gold.EVENT_KINDS)), (2, 20, *[None] * 8)], f"id bigint, match_api_id bigint, {columns}").write.parquet(f"{scratch}/matches.parquet")
+    events = gold.publish_match_events(spark, scratch, f"{scratch}/out", "events_test")
+    assert events.columns == ["id", "match_api_id", "kind", "position", "event_id", "elapsed", "sortorder", "player_id", "team_id", "type"]
+    assert sorted(map(tuple, events.collect())) == [
+        (1, 10, "goal", 1, 7, -1, None, None, None, " A & b "), (1, 10, "goal", 2, None, None, None, None, None, None),
+        (1, 10, "shoton", 1, 1, None, None, None, None, None), (1, 10, "shoton", 2, 1, None, None, None, None, None),
+    ]
+    assert sorted(map(tuple, spark.table("events_test.unreadable_events").collect())) == [(1, 10, "card"), (1, 10, "cross")]
+
+
 def test_forecasts_equal_a_dense_solution(spark, scratch):
     """League 1 has earlier matches, also of teams that are gone; league 2 has none."""
     rng = random.Random(2)
