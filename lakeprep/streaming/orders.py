@@ -17,7 +17,7 @@ from lakeprep.plans.orders import EXACT_MONEY, RAW_COLUMNS, valid_orders
 from lakeprep.session import prepare
 from lakeprep.sources.files import READ_EXACT_CSV, all_text_schema
 from lakeprep.streaming.sinks import BATCH, ensure_state_store, schema_of, write_batch
-from lakeprep.streaming.tables import KeyedTable, latest_batch
+from lakeprep.streaming.tables import BUCKETS, KeyedTable, latest_batch
 
 CLEAN_SCHEMA = schema_of(
     "order_id bigint, order_date date, order_customer_id bigint, order_status string, sum double"
@@ -62,16 +62,18 @@ def start_clean_orders(
     table_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Start the cleaning stream: each batch upserts the orders whose best
-    version changed into the table at ``table_dir``, which has one row per order."""
+    version changed into the table at ``table_dir``, which has one row per order
+    in ``buckets`` by order id."""
     spark = prepare(spark)
     ensure_state_store(spark)
     best = best_versions(valid_orders(raw_order_stream(spark, source_dir, files_per_batch)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        clean_orders_table(batch.sparkSession, table_dir).upsert(batch, batch_id, best_versions)
+        clean_orders_table(batch.sparkSession, table_dir, buckets).upsert(batch, batch_id, best_versions)
         batch.unpersist()
 
     writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
@@ -79,14 +81,14 @@ def start_clean_orders(
     return writer.start()
 
 
-def clean_orders_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+def clean_orders_table(spark: SparkSession, table_dir: str, buckets: int = BUCKETS) -> KeyedTable:
     """The stored clean orders, one row for each order id."""
-    return KeyedTable(spark, table_dir, CLEAN_SCHEMA, "order_id")
+    return KeyedTable(spark, table_dir, CLEAN_SCHEMA, "order_id", buckets)
 
 
-def read_clean_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current clean orders table."""
-    return with_year_month(clean_orders_table(spark, table_dir).current(), "order_date", "order")
+def read_clean_orders(spark: SparkSession, table_dir: str, buckets: int = BUCKETS) -> DataFrame:
+    """The current clean orders table, written with as many ``buckets``."""
+    return with_year_month(clean_orders_table(spark, table_dir, buckets).current(), "order_date", "order")
 
 
 def run_clean_orders(
@@ -125,6 +127,7 @@ def start_monthly_revenue(
     summary_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Start the summary stream.
 
@@ -141,13 +144,14 @@ def start_monthly_revenue(
 
     def record(batch: DataFrame, batch_id: int) -> None:
         batch, session = batch.persist(), batch.sparkSession
-        stored = clean_orders_table(session, f"{summary_dir.rstrip('/')}/orders")
-        previous = stored.touched(batch, batch_id).join(batch.select("order_id"), "order_id", "left_semi")
+        stored = clean_orders_table(session, f"{summary_dir.rstrip('/')}/orders", buckets)
+        touched = stored.buckets_of(batch)
+        previous = stored.before(touched, batch_id).join(batch.select("order_id"), "order_id", "left_semi")
         signed = batch.withColumn("sign", F.lit(1)).unionByName(previous.withColumn("sign", F.lit(-1)))
         changes = monthly_deltas(signed).unionByName(monthly_totals(session, summary_dir, batch_id - 1))
         sums = [F.sum(name).cast(changes.schema[name].dataType).alias(name) for name in TOTALS]
         write_batch(changes.groupBy("order_year", "order_month").agg(*sums).coalesce(1), f"{summary_dir.rstrip('/')}/totals", batch_id)
-        stored.upsert(batch, batch_id, best_versions)
+        stored.upsert(batch, batch_id, best_versions, touched)
         batch.unpersist()
 
     writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(record)

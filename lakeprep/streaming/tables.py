@@ -17,14 +17,18 @@ from pyspark.sql.types import StructType
 
 from lakeprep.streaming.sinks import BATCH, write_batch
 
-BUCKETS = 64
+BUCKETS = 16
 
 
 class KeyedTable:
-    """The rows of a stream's output by their bucket, below ``root``."""
+    """The rows of a stream's output by their bucket, below ``root``.
+
+    A large table needs more ``buckets``, as a batch rewrites every bucket that it
+    touches whole.  Their number can't change later: the table would not be found.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, buckets: int = BUCKETS) -> None:
-        self.spark, self.root, self.schema, self.key, self.buckets = spark, root.rstrip("/"), schema, key, buckets
+        self.spark, self.root, self.schema, self.key, self.buckets = spark, f"{root.rstrip('/')}/buckets={buckets}", schema, key, buckets
 
     def places(self, batch_id: int) -> dict[int, int]:
         """For each bucket with rows, the batch that wrote its current ones, after ``batch_id``.
@@ -42,21 +46,26 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/rows/{BATCH}={batch}/bucket={bucket}" for bucket, batch in sorted(places.items())])
 
-    def touched(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Rows before ``batch_id`` in the buckets that ``changed`` touches."""
-        found = {row[0] for row in changed.select(self._bucket()).distinct().collect()}
-        return self.rows({bucket: batch for bucket, batch in self.places(batch_id - 1).items() if bucket in found})
+    def buckets_of(self, changed: DataFrame) -> set[int]:
+        """The buckets that ``changed`` touches."""
+        return {row[0] for row in changed.select(self._bucket()).distinct().collect()}
+
+    def before(self, buckets: set[int], batch_id: int) -> DataFrame:
+        """The rows of ``buckets`` as they were before ``batch_id``."""
+        return self.rows({bucket: batch for bucket, batch in self.places(batch_id - 1).items() if bucket in buckets})
 
-    def upsert(self, changed: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge changed rows with those of their buckets; ``merge`` leaves one row per key."""
-        names = self.schema.fieldNames()
-        merged = merge(self.touched(changed, batch_id).select(*names).unionByName(changed.select(*names)))
+    def upsert(self, changed: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame], buckets: set[int] | None = None) -> None:
+        """Merge changed rows with those of their buckets; ``merge`` leaves one row per key.
+
+        ``buckets`` are those of ``changed``, if they are known already.
+        """
+        names, buckets = self.schema.fieldNames(), self.buckets_of(changed) if buckets is None else buckets
+        merged = merge(self.before(buckets, batch_id).select(*names).unionByName(changed.select(*names)))
         dealt = merged.withColumns({"bucket": self._bucket(), BATCH: F.lit(batch_id).cast("bigint")})
         # Each bucket is written by one task, as one file.
         writer = dealt.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(BATCH, "bucket").parquet(f"{self.root}/rows")
-        found = {row[0] for row in changed.select(self._bucket()).distinct().collect()}
-        places = self.places(batch_id - 1) | dict.fromkeys(found, batch_id)
+        places = self.places(batch_id - 1) | dict.fromkeys(buckets, batch_id)
         write_batch(self.spark.createDataFrame(sorted(places.items()), "bucket int, written bigint").coalesce(1), f"{self.root}/places", batch_id)
 
     def current(self) -> DataFrame:
