@@ -82,3 +82,25 @@ def test_load_sales_tables_writes_checks(spark, tables, scratch):
         assert spark.table(f"sales_test.{name}").count() == out[name]
     assert spark.table("sales_test.orphan_rows").count() == 5
     assert spark.table("sales_test.column_violations").count() == 10
+
+
+def test_reports_on_rows_worked_by_hand(spark):
+    """Reps 1 and 2 tie at 30.00; order 13 has no lines, product d no product row, customer 3 no rep."""
+    details = spark.createDataFrame(
+        [(10, "a", 2, "10.00"), (10, "b", 1, "10.00"), (11, "a", 3, "10.00"), (12, "b", 50, "1.50"), (12, "d", 1, "9.99")],
+        "orderNumber long, productCode string, quantityOrdered int, price string",
+    ).withColumn("priceEach", F.col("price").cast("decimal(10,2)"))
+    orders = spark.createDataFrame([(10, 1, "2024-01-31"), (11, 2, "2024-02-01"), (12, 3, "2024-02-29"), (13, 1, "2023-12-31")], "orderNumber long, customerNumber long, day string")
+    orders = orders.withColumn("orderDate", F.to_date("day"))
+    accounts = spark.createDataFrame([(1, 2), (2, 1), (3, None)], "customerNumber long, salesRepEmployeeNumber long")
+    employees = spark.createDataFrame([(1, "Ann", "Lee"), (2, "Bo", "Ray")], "employeeNumber long, firstName string, lastName string")
+    products = spark.createDataFrame([("a", "Alpha", "x"), ("b", "Beta", "y"), ("c", "Gamma", "y")], "productCode string, productName string, productLine string")
+
+    def rows(df):
+        return [tuple(float(v) if c == "revenue" else v for c, v in r.asDict().items()) for r in df.collect()]
+
+    assert rows(sales.best_reps(details, orders, accounts, employees)) == [(1, "Ann Lee", 30.0), (2, "Bo Ray", 30.0)]
+    assert rows(sales.line_revenue(details, products)) == [("y", 85.0), ("x", 50.0)]
+    assert rows(sales.never_ordered(products, details)) == [("c", "Gamma", "y")]
+    assert rows(sales.orders_by_month(orders)) == [(2023, 12, 1), (2024, 1, 1), (2024, 2, 2)]
+    assert rows(sales.most_ordered(details, products)) == [("b", "Beta", 51), ("a", "Alpha", 5)]
