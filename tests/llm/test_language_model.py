@@ -57,6 +57,23 @@ def test_word_order_matters(spark, monkeypatch, known, bucket):
     assert all(scores[1_000 + i] > scores[2_000 + i] + 20 for i in range(20))
 
 
+def test_rare_words_keep_their_contexts(spark, monkeypatch):
+    """Made-up texts have the same scores however many words and pairs are sent to every task."""
+    rng = random.Random(2)
+    phrases = [" ".join(f"w{int(rng.paretovariate(0.6)) % 5_000}" for _ in range(6)) for _ in range(1_500)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(phrases, k=10))) for i in range(400)], "doc_id long, text string")
+    found = []
+    for known, bucket in ((1_000_000, 4_000_000), (500, 5_000)):
+        monkeypatch.setattr(language_model, "KNOWN", known)
+        monkeypatch.setattr(language_model, "BUCKET", bucket)
+        rows = language_model.score_texts(docs, F.col("doc_id") % 2 == 0).collect()
+        found.append({r["doc_id"]: (r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in rows})
+    for doc_id, (size, known, base, score) in found[0].items():
+        assert found[1][doc_id][:2] == (size, known)
+        assert found[1][doc_id][2] == pytest.approx(base)
+        assert found[1][doc_id][3] == pytest.approx(score, abs=0.05 * size)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score_texts(docs, F.lit(True)).count() == 0
